@@ -124,6 +124,39 @@ def row_ordinal(df: DataFrame, partition: Sequence[str], order: Sequence[Column
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
 
 
+def running_total(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column | str, name: str = "running"
+) -> DataFrame:
+    """Cumulative sum of ``value`` within each group in ``order`` (current row included).
+
+    A plain running-sum window sorts each group in one task, which breaks down when one group
+    holds a large share of all rows (or when there is no group at all). Here rows are
+    range-partitioned on ``(group, order)``; every partition sums locally, per-partition totals
+    give each group's offsets (a table of at most groups x partitions rows), and a join adds
+    them back.
+    """
+    group, order = list(group), list(order)
+    v = F.col(value) if isinstance(value, str) else value
+    ranged = df.repartitionByRange(*group, *order).withColumn("__pid", F.spark_partition_id()).withColumn("__v", v)
+    local_w = Window.partitionBy("__pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("__local", F.sum("__v").over(local_w))
+    totals = summed.groupBy(*group, "__pid").agg(F.sum("__v").alias("__n"))
+    off_w = (Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))).orderBy("__pid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__n").over(off_w), F.lit(0))).drop("__n")
+    return (
+        summed.join(offsets, [*group, "__pid"])
+        .withColumn(name, F.col("__off") + F.col("__local"))
+        .drop("__pid", "__local", "__off", "__v")
+    )
+
+
+def ordinals_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "pos") -> DataFrame:
+    """0-based position of each row within its group by ``order``, without a per-group task."""
+    return running_total(df, group, order, F.lit(1), name).withColumn(name, (F.col(name) - 1).cast("long"))
+
+
 def order_by(df: DataFrame, *cols) -> DataFrame:
     return df.orderBy(*cols)
 

@@ -170,12 +170,16 @@ def schedule_rows(schedules: DataFrame, site_pages: DataFrame, played_only: bool
         carry=["competition_id", "fetched_at"],
     ).filter(F.col("table_idx") == 0)
     rows = rows.withColumn("labels", mangle_labels(F.element_at("header", -1)))
-    if played_only:
-        rows = rows.filter(FX.has_played_score(cell_at_label(F.col("labels"), F.col("cells"), "Score")["text"]))
-    return rows.select("page_id", "competition_id", "fetched_at", "row_idx", "labels", "cells")
+    rows = rows.select("page_id", "competition_id", "fetched_at", "row_idx", "labels", "cells")
+    return played(rows) if played_only else rows
 
 
-def fixtures_from_rows(rows: DataFrame, seasons: DataFrame) -> DataFrame:
+def played(rows: DataFrame) -> DataFrame:
+    """Schedule rows whose Score cell holds a ``digits–digits`` score."""
+    return rows.filter(FX.has_played_score(cell_at_label(F.col("labels"), F.col("cells"), "Score")["text"]))
+
+
+def fixtures_from_rows(rows: DataFrame, seasons: DataFrame, keep_cells: bool = False) -> DataFrame:
     """Fixture columns from labelled played schedule rows, stamped with the season context.
 
     Keeps internal ordering columns ``page_id`` and ``fixture_idx`` (0-based position among the
@@ -221,6 +225,7 @@ def fixtures_from_rows(rows: DataFrame, seasons: DataFrame) -> DataFrame:
         F.when(F.size(extra_pos) > 0, F.transform(extra_pos, lambda i: F.element_at(labels, i))).otherwise(
             F.array().cast("array<string>")
         ).alias("extra_labels"),
+        *(["labels", "cells"] if keep_cells else []),
     ).withColumn("fixture_idx", (F.row_number().over(w) - 1).cast("long"))
     ctx = seasons.select("competition_id", "competition", "season")
     return out.join(ctx, "competition_id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelake.operators.relational import join_checked
+from scorelake.operators.relational import join_checked, ordinals_within
 
 #: Candidate separators in tie-break order.
 DELIMITERS = [";", ",", "\t"]
@@ -95,20 +95,5 @@ def leading_lines(lines: DataFrame, n: int) -> DataFrame:
 
 
 def line_ordinals(lines: DataFrame, group: str = "file_id", order: str = "line_no", name: str = "line_pos") -> DataFrame:
-    """0-based position of each row within its group by ``order``, without a per-group task.
-
-    Rows are range-partitioned on ``(group, order)``; each partition counts its rows per group,
-    the counts give per-partition offsets, and a local row number adds them. A group holding a
-    large share of all rows is spread over many partitions.
-    """
-    ranged = lines.repartitionByRange(group, order).withColumn("__pid", F.spark_partition_id())
-    local_w = Window.partitionBy("__pid", group).orderBy(order)
-    numbered = ranged.withColumn("__local", F.row_number().over(local_w) - 1)
-    counts = numbered.groupBy(group, "__pid").agg(F.count(F.lit(1)).alias("__n"))
-    off_w = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(off_w), F.lit(0))).drop("__n")
-    return (
-        numbered.join(offsets, [group, "__pid"])
-        .withColumn(name, (F.col("__off") + F.col("__local")).cast("long"))
-        .drop("__pid", "__local", "__off")
-    )
+    """0-based position of each line within its file, spread over many tasks for large files."""
+    return ordinals_within(lines, [group], [order], name)

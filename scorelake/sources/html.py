@@ -2,7 +2,7 @@
 
 Every visible ``<table>`` of every page becomes rows ``(page_id, table_idx, n_tables, row_idx,
 header, cells)``. Parsing runs on executors inside ``mapInArrow`` with the standard library's
-``html.parser``, so one page is parsed by one task and pages never pass through the driver.
+a regular-expression tag scanner, so one page is parsed by one task and pages never pass through the driver.
 
 Rules (the usual ``read_html`` conventions):
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -86,85 +86,135 @@ class _Table:
             self.row = None
 
 
-class _PageParser(HTMLParser):
-    """Collects the visible tables of one page as lists of raw rows."""
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^>]*>",
+    re.S,
+)
+_ATTR = re.compile(r"([A-Za-z_:][-A-Za-z0-9_:.]*)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?")
+_RAW_TEXT = frozenset(("script", "style", "textarea", "title"))
+
+
+def _attrs(text: str) -> dict[str, str]:
+    out: dict[str, str] = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name in out:
+            continue
+        v = m.group(2)
+        if v is None:
+            out[name] = ""
+        else:
+            if v[:1] in ("'", '"'):
+                v = v[1:-1]
+            out[name] = unescape(v) if "&" in v else v
+    return out
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool]] = []  # open elements with their own hidden flag
-        self.hidden = 0
-        self.open_tables: list[tuple[_Table, bool]] = []
-        self.done: list[_Table] = []
-        self.counter = 0
 
-    # element bookkeeping -------------------------------------------------------------
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+def _collect(html: str) -> list[_Table]:
+    """Visible tables of a page, in document order of their start tags.
+
+    A single regular-expression pass over tags (comments and raw-text elements skipped);
+    open elements are tracked on a stack so that ``display:none`` containers hide every
+    table inside them, and implied end tags (``td``, ``tr``) are closed like a browser would.
+    """
+    stack: list[tuple[str, bool]] = []
+    open_count: dict[str, int] = {}
+    hidden = 0
+    open_tables: list[tuple[_Table, bool]] = []
+    done: list[_Table] = []
+    counter = 0
+    pos = 0
+    n = len(html)
+
+    def data(text: str) -> None:
+        if open_tables:
+            cell = open_tables[-1][0].cell
+            if cell is not None and text:
+                cell["parts"].append(unescape(text) if "&" in text else text)
+
+    while pos < n:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            data(html[pos:])
+            break
+        if m.start() > pos:
+            data(html[pos:m.start()])
+        pos = m.end()
+        tag = m.group(2)
+        if tag is None:
+            continue  # comment, doctype or processing instruction
         tag = tag.lower()
-        adict = dict(attrs)
-        if tag == "br":
-            self._data(" ")
-            return
-        if tag in _VOID:
-            return
-        is_hidden = bool(_HIDDEN.search(adict.get("style") or ""))
-        self.stack.append((tag, is_hidden))
-        if is_hidden:
-            self.hidden += 1
-        visible = self.hidden == 0
-        if tag == "table":
-            tbl = _Table(self.counter)
-            self.counter += 1
-            self.open_tables.append((tbl, visible))
-            return
-        if not self.open_tables:
-            return
-        tbl, _vis = self.open_tables[-1]
-        if tag in ("thead", "tbody", "tfoot"):
-            tbl.end_row()
-            tbl.section = tag
-        elif tag == "tr":
-            tbl.end_row()
-            tbl.row = []
-        elif tag in ("td", "th"):
-            tbl.end_cell()
-            if tbl.row is None:
+        closing = m.group(1) == "/"
+        raw = m.group(3) or ""
+        if not closing:
+            if tag == "br":
+                data(" ")
+                continue
+            if tag in _RAW_TEXT:
+                end = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
+                inner = html[pos:end.start()] if end else html[pos:]
+                if tag in ("textarea", "title"):
+                    data(inner)
+                pos = end.end() if end else n
+                continue
+            if tag in _VOID:
+                continue
+            attrs = _attrs(raw) if raw.strip() else {}
+            self_closing = raw.rstrip().endswith("/")
+            is_hidden = bool(_HIDDEN.search(attrs.get("style", "")))
+            if not self_closing:
+                stack.append((tag, is_hidden))
+                open_count[tag] = open_count.get(tag, 0) + 1
+                if is_hidden:
+                    hidden += 1
+            visible = hidden == 0 and not (self_closing and is_hidden)
+            if tag == "table":
+                tbl = _Table(counter)
+                counter += 1
+                open_tables.append((tbl, visible))
+                if self_closing:
+                    open_tables.pop()
+                continue
+            if not open_tables:
+                continue
+            tbl = open_tables[-1][0]
+            if tag in ("thead", "tbody", "tfoot"):
+                tbl.end_row()
+                tbl.section = tag
+            elif tag == "tr":
+                tbl.end_row()
                 tbl.row = []
-            tbl.cell = {
-                "th": tag == "th",
-                "parts": [],
-                "href": None,
-                "colspan": _span(adict.get("colspan")),
-                "rowspan": _span(adict.get("rowspan")),
-            }
-        elif tag == "a" and tbl.cell is not None and tbl.cell["href"] is None:
-            href = adict.get("href")
-            if href is not None:
-                tbl.cell["href"] = href
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag.lower() == "br":
-            self._data(" ")
-        elif tag.lower() not in _VOID:
-            self.handle_starttag(tag, attrs)
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        tag = tag.lower()
-        if tag in _VOID:
-            return
-        if not any(t == tag for t, _h in self.stack):
-            return
-        while self.stack:
-            t, was_hidden = self.stack.pop()
+            elif tag in ("td", "th"):
+                tbl.end_cell()
+                if tbl.row is None:
+                    tbl.row = []
+                tbl.cell = {
+                    "th": tag == "th",
+                    "parts": [],
+                    "href": None,
+                    "colspan": _span(attrs.get("colspan")),
+                    "rowspan": _span(attrs.get("rowspan")),
+                }
+            elif tag == "a" and tbl.cell is not None and tbl.cell["href"] is None and "href" in attrs:
+                tbl.cell["href"] = attrs["href"]
+            continue
+        # end tag: pop to the matching open element, closing what it implies
+        if tag in _VOID or not open_count.get(tag):
+            continue
+        while stack:
+            t, was_hidden = stack.pop()
+            open_count[t] -= 1
             if was_hidden:
-                self.hidden -= 1
-            if t == "table" and self.open_tables:
-                tbl, visible = self.open_tables.pop()
+                hidden -= 1
+            if t == "table" and open_tables:
+                tbl, visible = open_tables.pop()
                 tbl.end_row()
                 if visible:
-                    self.done.append(tbl)
-            elif self.open_tables:
-                cur = self.open_tables[-1][0]
+                    done.append(tbl)
+            elif open_tables:
+                cur = open_tables[-1][0]
                 if t in ("td", "th"):
                     cur.end_cell()
                 elif t == "tr":
@@ -174,26 +224,17 @@ class _PageParser(HTMLParser):
                     cur.section = None
             if t == tag:
                 break
-
-    def handle_data(self, data: str) -> None:
-        self._data(data)
-
-    def _data(self, data: str) -> None:
-        if self.open_tables:
-            cell = self.open_tables[-1][0].cell
-            if cell is not None:
-                cell["parts"].append(data)
-
-    def close(self) -> None:
-        super().close()
-        while self.open_tables:
-            tbl, visible = self.open_tables.pop()
-            tbl.end_row()
-            if visible:
-                self.done.append(tbl)
+    while open_tables:
+        tbl, visible = open_tables.pop()
+        tbl.end_row()
+        if visible:
+            done.append(tbl)
+    return sorted(done, key=lambda t: t.order)
 
 
 def _span(value: str | None) -> int:
+    if value is None:
+        return 1
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
@@ -240,14 +281,8 @@ def parse_tables(html: str | None) -> list[tuple[list[list[str]], list[list[tupl
     """Parse one page into its visible, non-empty tables: ``[(header_rows, body_rows), ...]``."""
     if not html:
         return []
-    parser = _PageParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:  # malformed markup: keep what was parsed
-        pass
     result = []
-    for tbl in sorted(parser.done, key=lambda t: t.order):
+    for tbl in _collect(html):
         rows = [(sec, r) for sec, r in tbl.rows if r]
         if not rows:
             continue
