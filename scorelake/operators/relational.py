@@ -39,22 +39,22 @@ def anti_join(new: DataFrame, stored: DataFrame, keys: Sequence[str] | str, null
 
     ``null_aware=True`` reproduces ``NOT IN``: one NULL stored key blocks every row, and a
     NULL incoming key passes only when ``stored`` is empty. Planned as a hash anti join plus a
-    one-row aggregate, never as a nested-loop join.
+    one-row aggregate of the stored keys, never as a nested-loop join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     out = new.join(stored.select(*keys).dropna(), keys, "left_anti")
     if not null_aware:
         return out
+    # one row of two numbers decides how NULLs behave
     flags = stored.agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.max(F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), 1).otherwise(0)).alias("__has_null"),
-    )
-    incoming_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return (
-        out.crossJoin(F.broadcast(flags))  # one row
-        .filter((F.col("__has_null") == 0) & (~incoming_null | (F.col("__n") == 0)))
-        .drop("__n", "__has_null")
-    )
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), 1)).alias("nulls"),
+    ).first()
+    if flags["nulls"] > 0:
+        return out.limit(0)
+    if flags["n"] == 0:
+        return out
+    return out.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
 
 
 def missing_in_any(keys: DataFrame, a: DataFrame, b: DataFrame, key: str) -> DataFrame:

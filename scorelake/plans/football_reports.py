@@ -22,6 +22,46 @@ GOAL = "Goal"
 PENALTY_NOTE = "Penalty"
 
 
+#: Reference statement of :func:`page_fetch_audit` over the ``site_pages`` table.
+PAGE_FETCH_AUDIT_SQL = """
+WITH p AS (
+  SELECT page_id, url, fetched_at,
+         coalesce(http_status = 200 AND html IS NOT NULL AND length(html) > 0, false) AS ok,
+         CASE WHEN url LIKE '%/history/%' THEN 'history'
+              WHEN url LIKE '%/schedule/%' THEN 'schedule'
+              WHEN url LIKE '%/en/matches/%' THEN 'match'
+              WHEN url LIKE '%://stats.example-hockey.test/%' THEN 'goalie'
+              ELSE 'other' END AS kind
+  FROM site_pages
+),
+first_ok AS (SELECT url, min(fetched_at) AS first_ok FROM p WHERE ok GROUP BY url)
+SELECT kind, CAST(fetched_at AS DATE) AS fetch_date,
+       count(*) AS fetches,
+       count(*) FILTER (WHERE NOT ok) AS failed,
+       count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE ok AND fetched_at > first_ok) AS refetches
+FROM p LEFT JOIN first_ok USING (url)
+GROUP BY 1, 2
+"""
+
+#: Reference statement of :func:`unchanged_refetches` over the ``site_pages`` table.
+UNCHANGED_REFETCHES_SQL = """
+WITH ok AS (
+  SELECT page_id, url, fetched_at, html FROM site_pages
+  WHERE http_status = 200 AND html IS NOT NULL AND length(html) > 0
+),
+seq AS (
+  SELECT page_id, url, html,
+         lag(page_id) OVER w AS previous_page_id,
+         lag(html) OVER w AS previous_html
+  FROM ok
+  WINDOW w AS (PARTITION BY url ORDER BY fetched_at, page_id)
+)
+SELECT page_id, url, previous_page_id FROM seq
+WHERE previous_page_id IS NOT NULL AND html = previous_html
+"""
+
+
 def _goals(fx: DataFrame) -> DataFrame:
     return fx.withColumn("hg", FX.parse_score("score", 1)).withColumn("ag", FX.parse_score("score", 2))
 

@@ -22,6 +22,19 @@ KEEPER_POSITION = "Goal"
 MEASUREMENT_COLUMNS = ID_COLUMNS + ["variable", "value"]
 
 
+#: Reference statement of :func:`duplicate_workbook_files` over ``workbook_files`` and ``drive_files``.
+DUPLICATE_WORKBOOK_FILES_SQL = """
+WITH groups AS (
+  SELECT content, min(file_id) AS group_file_id, count(*) AS copies
+  FROM workbook_files GROUP BY content HAVING count(*) >= 2
+)
+SELECT w.file_id, g.group_file_id, g.copies, d.folder_id, d.file_name, d.version
+FROM workbook_files w
+JOIN groups g ON w.content = g.content
+LEFT JOIN drive_files d ON d.file_id = w.file_id
+"""
+
+
 def _cell_text() -> F.Column:
     return F.coalesce(F.col("text"), F.col("number").cast("string"))
 

@@ -35,6 +35,20 @@ ROSTER_BIRTH_FORMATS = ["dd.MM.yyyy", "d.M.yyyy"]
 BUILD_UP_BEHAVIOUR = "Spielaufbau"
 
 
+#: Reference statement of :func:`latest_file_versions` over the ``drive_files`` table.
+LATEST_FILE_VERSIONS_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY folder_id, file_name ORDER BY version DESC, modified_at DESC, file_id DESC) AS rn,
+         count(*) OVER (PARTITION BY folder_id, file_name) AS versions
+  FROM drive_files
+)
+SELECT folder_id, file_name, file_id, version, modified_at, size_bytes, versions
+FROM ranked
+WHERE rn = 1
+"""
+
+
 def _null_blank(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 

@@ -16,7 +16,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,14 +135,12 @@ def append_new_keys(new: DataFrame, path: str, keys: Sequence[str] | str, reject
         if nulls.limit(1).count():
             raise ValueError(f"incoming rows with NULL key {keys}")
     stored = read_stored(spark, path)
+    before = stored.count() if stored is not None else 0
     todo = anti_join(new, stored, keys) if stored is not None else new
-    obs = Observation("append")
-    todo = todo.observe(obs, F.count(F.lit(1)).alias("written"))
     todo.write.mode("append").parquet(path)
-    written = int(obs.get.get("written", 0))
     incoming = new.count()
     total = spark.read.parquet(path).count()
-    return {"incoming": incoming, "written": written, "total": total}
+    return {"incoming": incoming, "written": total - before, "total": total}
 
 
 # ----------------------------------------------------------------------------------------
