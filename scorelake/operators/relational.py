@@ -27,11 +27,20 @@ def join_checked(
 ) -> DataFrame:
     """Join, broadcasting ``right`` only when a count shows it is small enough.
 
-    Above the bound the join is left to the planner (sort-merge with adaptive skew handling).
+    Above the bound the join is a sort-merge join (with adaptive skew handling). ``left`` is
+    never broadcast: it is the wide side, and size estimates from compressed files can be far
+    below its real size (page html compresses very well).
     """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti") and right.count() <= max_rows:
-        return left.join(F.broadcast(right), on, how)
-    return left.join(right, on, how)
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti"):
+        # materialise the small side once in the shared checkpoint folder, so that the size
+        # check and the join read it instead of recomputing its plan twice
+        from scorelake.session import work_root
+
+        work_root(right.sparkSession)
+        right = right.checkpoint()
+        if right.count() <= max_rows:
+            return left.join(F.broadcast(right), on, how)
+    return left.hint("merge").join(right, on, how)
 
 
 def anti_join(new: DataFrame, stored: DataFrame, keys: Sequence[str] | str, null_aware: bool = False) -> DataFrame:

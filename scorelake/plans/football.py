@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions import fields as FX
-from scorelake.operators.relational import dedupe_keep_first
+from scorelake.operators.relational import dedupe_keep_first, join_checked
 from scorelake.operators.reshape import mirror_rows
 from scorelake.sources.html import html_link_scan
 
@@ -92,8 +92,12 @@ def latest_per(fetches: DataFrame, key: list[str]) -> DataFrame:
 
 
 def with_html(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Attach the html of the chosen page ids (the only wide read)."""
-    return site_pages.select("page_id", "html").join(chosen, "page_id")
+    """Attach the html of the chosen page ids (the only wide read).
+
+    The chosen ids are broadcast after a count shows they are few; the html side is never
+    broadcast, whatever its compressed file size suggests.
+    """
+    return join_checked(site_pages.select("page_id", "html"), chosen, "page_id", "inner")
 
 
 def comp_number(url: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions import fields as FX
-from scorelake.operators.relational import ordinals_within
+from scorelake.operators.relational import join_checked, ordinals_within
 from scorelake.plans import football as FB
 from scorelake.session import work_root
 
@@ -420,7 +420,10 @@ def unchanged_refetches(site_pages: DataFrame) -> DataFrame:
     cand = numbered.join(prev, ["url", "n"]).filter(F.col("digest") == F.col("prev_digest"))
     html = site_pages.select("page_id", "html")
     prev_html = site_pages.select(F.col("page_id").alias("previous_page_id"), F.col("html").alias("prev_html"))
-    confirmed = cand.join(html, "page_id").join(prev_html, "previous_page_id").filter(F.col("html") == F.col("prev_html"))
+    cand = cand.select("page_id", "url", "previous_page_id")
+    new_side = join_checked(html, cand, "page_id", "inner")
+    old_side = join_checked(prev_html, cand.select("previous_page_id"), "previous_page_id", "left_semi")
+    confirmed = new_side.hint("merge").join(old_side, "previous_page_id").filter(F.col("html") == F.col("prev_html"))
     return confirmed.select("page_id", "url", "previous_page_id")
 
 
