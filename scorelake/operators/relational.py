@@ -144,9 +144,14 @@ def running_total(
     give each group's offsets (a table of at most groups x partitions rows), and a join adds
     them back.
     """
+    from scorelake.session import work_root
+
     group, order = list(group), list(order)
     v = F.col(value) if isinstance(value, str) else value
-    ranged = df.repartitionByRange(*group, *order).withColumn("__pid", F.spark_partition_id()).withColumn("__v", v)
+    # the partition id is materialised (checkpointed): the rows are read twice below, and a
+    # second range partitioning could sample different bounds and put a row elsewhere
+    work_root(df.sparkSession)
+    ranged = df.repartitionByRange(*group, *order).withColumn("__pid", F.spark_partition_id()).withColumn("__v", v).checkpoint()
     local_w = Window.partitionBy("__pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.withColumn("__local", F.sum("__v").over(local_w))
     totals = summed.groupBy(*group, "__pid").agg(F.sum("__v").alias("__n"))

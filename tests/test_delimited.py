@@ -129,3 +129,44 @@ def test_line_ordinals_match_row_number(spark):
         nos = sorted(n for g, n, _ in rows if g == f)
         want.update({(f, n): i for i, n in enumerate(nos)})
     assert got == want
+
+
+def test_training_skills_match_brute_force_on_many_partitions(spark, data_root):
+    import csv
+    import os
+
+    from scorelake.sources.tables import read_table
+
+    root = os.path.join(data_root, "sf0.1")
+    files, lines = read_table(spark, root, "drive_files"), read_table(spark, root, "export_lines")
+    got = Y.training_skills(files, lines.repartition(7))
+    current = {r.file_id for r in Y.current_files(files, [Y.SKILLS_FILE]).collect()}
+    by_file: dict[int, dict[int, str]] = {}
+    for r in lines.filter(lines.file_id.isin(list(current))).collect():
+        by_file.setdefault(r.file_id, {})[r.line_no] = r.line
+    want = 0
+    cells = set()
+    for fid, numbered in by_file.items():
+        text = [numbered[k] for k in sorted(numbered)]
+        delim = max(["\t", ",", ";"], key=lambda d: (text[0].count(d), {";": 2, ",": 1, "\t": 0}[d]))
+        rows = [next(csv.reader([t], delimiter=delim)) for t in text]
+        cats, items, data = rows[1], rows[2], rows[4:]
+        long = []
+        for pos, r in enumerate(data):
+            for j in range(8, max(len(cats), len(items), len(r))):
+                v = r[j] if j < len(r) else ""
+                if v != "":
+                    long.append((r[0], r[2], r[5], cats[j] if j < len(cats) else None, (j - 8) * len(data) + pos))
+        behaviours: dict[tuple, int] = {}
+        for p, s, d, c, _i in long:
+            if c == "Verhalten":
+                behaviours[(p, s, d)] = behaviours.get((p, s, d), 0) + 1
+        for p, s, d, c, i in long:
+            if c == "DEF":
+                want += max(1, behaviours.get((p, s, d), 0))
+                cells.add((fid, i))
+            elif c == "OFF":
+                want += 1
+                cells.add((fid, i))
+    assert got.count() == want
+    assert {(r.file_id, r["index"]) for r in got.select("file_id", "index").distinct().collect()} == cells
