@@ -12,12 +12,15 @@ collected; per-page ordering comes from the parser's ``row_idx``.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions import fields as FX
 from scorelake.operators.relational import dedupe_keep_first, join_checked
 from scorelake.operators.reshape import mirror_rows
+from scorelake.session import work_root
 from scorelake.sources.html import html_link_scan
 
 #: Site origin prefixed to relative links.
@@ -78,11 +81,26 @@ KNOWN_LABELS = {
 # ----------------------------------------------------------------------------------------
 # page selection
 # ----------------------------------------------------------------------------------------
+_FETCH_INDEX: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def ok_fetches(site_pages: DataFrame) -> DataFrame:
-    """Narrow list of successful fetches: ``(page_id, url, fetched_at)``."""
-    return site_pages.filter(
+    """Narrow list of successful fetches: ``(page_id, url, fetched_at)``.
+
+    Deciding "non-empty html" reads the html column, so the narrow list is built once per
+    page table and checkpointed; season, schedule and match-page selections of one job all
+    reuse it instead of scanning the pages three times.
+    """
+    cached = _FETCH_INDEX.get(site_pages)
+    if cached is not None:
+        return cached
+    narrow = site_pages.filter(
         (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)
     ).select("page_id", "url", "fetched_at")
+    work_root(site_pages.sparkSession)
+    narrow = narrow.checkpoint()
+    _FETCH_INDEX[site_pages] = narrow
+    return narrow
 
 
 def latest_per(fetches: DataFrame, key: list[str]) -> DataFrame:

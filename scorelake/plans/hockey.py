@@ -148,6 +148,7 @@ def save_goalie_snapshots(snapshots: DataFrame, root: str) -> DataFrame:
     from scorelake.sinks.loads import all_versions
 
     spark = snapshots.sparkSession
+    snapshots = snapshots.persist()
     pages = snapshots.select("snapshot", "page_id").distinct()
     names = [r["snapshot"] for r in pages.select("snapshot").distinct().collect()]
     stored = {n: (all_versions(spark, f"{root}/snapshot={n}") or [0])[-1] for n in names}
@@ -165,6 +166,7 @@ def save_goalie_snapshots(snapshots: DataFrame, root: str) -> DataFrame:
             "snapshot", "version", "page_id", "row_idx", *[F.get("cells", i).alias(c) for i, c in enumerate(cols)]
         ).write.mode("append").partitionBy("snapshot", "version").parquet(root)
     rows.unpersist()
+    snapshots.unpersist()
     return versions
 
 
