@@ -125,16 +125,13 @@ def comp_number(url: Column) -> Column:
 # ----------------------------------------------------------------------------------------
 # season context
 # ----------------------------------------------------------------------------------------
-def latest_season(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """Newest season, its link and the displayed competition name, per competition.
-
-    Read from the first body row of table 0 of the latest successful season-history fetch.
-    """
+def _history_choice(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Latest successful season-history fetch per competition: ``(competition_id, page_id, fetched_at)``."""
     comps = competitions.select("competition_id", F.col("history_url").alias("url"))
-    fetches = ok_fetches(site_pages).join(comps, "url")
-    chosen = latest_per(fetches, ["competition_id"])
-    rows = html_link_scan(with_html(site_pages, chosen), keep=lambda i, n: i == 0,
-                          carry=["competition_id", "fetched_at"])
+    return latest_per(ok_fetches(site_pages).join(comps, "url"), ["competition_id"])
+
+
+def _seasons_from_rows(rows: DataFrame) -> DataFrame:
     first = rows.filter((F.col("table_idx") == 0) & (F.col("row_idx") == 0))
     season_url = FX.build_url(F.get("cells", 0)["href"], ORIGIN)
     return first.select(
@@ -147,6 +144,39 @@ def latest_season(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_season(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Newest season, its link and the displayed competition name, per competition.
+
+    Read from the first body row of table 0 of the latest successful season-history fetch.
+    """
+    chosen = _history_choice(competitions, site_pages)
+    rows = html_link_scan(with_html(site_pages, chosen), keep=lambda i, n: i == 0,
+                          carry=["competition_id", "fetched_at"])
+    return _seasons_from_rows(rows)
+
+
+def seasons_and_schedules(
+    competitions: DataFrame, site_pages: DataFrame, schedules: DataFrame, played_only: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Season context and labelled schedule rows from one read and parse of their pages.
+
+    History and schedule pages are both read at table 0, so they share one html scan; the
+    parsed rows are checkpointed because both outputs read them.
+    """
+    hist = _history_choice(competitions, site_pages).withColumn("kind", F.lit("history"))
+    sched = schedules.select("page_id", "competition_id", "fetched_at").withColumn("kind", F.lit("schedule"))
+    rows = html_link_scan(
+        with_html(site_pages, hist.unionByName(sched)), keep=lambda i, n: i == 0,
+        carry=["competition_id", "fetched_at", "kind"],
+    ).filter(F.col("table_idx") == 0)
+    work_root(site_pages.sparkSession)
+    rows = rows.checkpoint()
+    seasons = _seasons_from_rows(rows.filter(F.col("kind") == "history"))
+    labelled = rows.filter(F.col("kind") == "schedule").withColumn("labels", mangle_labels(F.element_at("header", -1)))
+    labelled = labelled.select("page_id", "competition_id", "fetched_at", "row_idx", "labels", "cells")
+    return seasons, (played(labelled) if played_only else labelled)
+
+
 # ----------------------------------------------------------------------------------------
 # schedules and fixtures
 # ----------------------------------------------------------------------------------------
@@ -255,16 +285,21 @@ def fixtures_from_rows(rows: DataFrame, seasons: DataFrame, keep_cells: bool = F
 
 def fixtures_all_fetches(competitions: DataFrame, site_pages: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
     """Played fixtures of every successful schedule fetch (one run per fetch)."""
-    seasons = seasons if seasons is not None else latest_season(competitions, site_pages)
-    rows = schedule_rows(schedule_fetches(competitions, site_pages), site_pages)
+    fetches = schedule_fetches(competitions, site_pages)
+    if seasons is None:
+        seasons, rows = seasons_and_schedules(competitions, site_pages, fetches)
+    else:
+        rows = schedule_rows(fetches, site_pages)
     return fixtures_from_rows(rows, seasons)
 
 
 def fixtures_internal(competitions: DataFrame, site_pages: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
     """Played fixtures of each competition's latest schedule fetch, with ordering columns."""
-    seasons = seasons if seasons is not None else latest_season(competitions, site_pages)
     latest = latest_per(schedule_fetches(competitions, site_pages), ["competition_id"])
-    rows = schedule_rows(latest, site_pages)
+    if seasons is None:
+        seasons, rows = seasons_and_schedules(competitions, site_pages, latest)
+    else:
+        rows = schedule_rows(latest, site_pages)
     return fixtures_from_rows(rows, seasons)
 
 

@@ -94,6 +94,9 @@ _TOKEN = re.compile(
 )
 _ATTR = re.compile(r"([A-Za-z_:][-A-Za-z0-9_:.]*)\s*(?:=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'=<>`]+))?")
 _RAW_TEXT = frozenset(("script", "style", "textarea", "title"))
+#: Tags whose attributes matter beyond ``style``.
+_ATTR_TAGS = frozenset(("td", "th", "a"))
+_NO_ATTRS: dict[str, str] = {}
 
 
 def _attrs(text: str) -> dict[str, str]:
@@ -134,21 +137,21 @@ def _collect(html: str) -> list[_Table]:
             if cell is not None and text:
                 cell["parts"].append(unescape(text) if "&" in text else text)
 
+    search = _TOKEN.search
     while pos < n:
-        m = _TOKEN.search(html, pos)
+        m = search(html, pos)
         if m is None:
             data(html[pos:])
             break
-        if m.start() > pos:
-            data(html[pos:m.start()])
+        start = m.start()
+        if start > pos and open_tables and open_tables[-1][0].cell is not None:
+            data(html[pos:start])
         pos = m.end()
-        tag = m.group(2)
+        slash, tag, raw = m.groups()
         if tag is None:
             continue  # comment, doctype or processing instruction
         tag = tag.lower()
-        closing = m.group(1) == "/"
-        raw = m.group(3) or ""
-        if not closing:
+        if slash != "/":
             if tag == "br":
                 data(" ")
                 continue
@@ -161,9 +164,13 @@ def _collect(html: str) -> list[_Table]:
                 continue
             if tag in _VOID:
                 continue
-            attrs = _attrs(raw) if raw.strip() else {}
-            self_closing = raw.rstrip().endswith("/")
-            is_hidden = bool(_HIDDEN.search(attrs.get("style", "")))
+            if raw and (tag in _ATTR_TAGS or "style" in raw or "STYLE" in raw):
+                attrs = _attrs(raw)
+            else:
+                attrs = _NO_ATTRS
+            self_closing = bool(raw) and raw.rstrip().endswith("/")
+            style = attrs.get("style")
+            is_hidden = bool(style) and bool(_HIDDEN.search(style))
             if not self_closing:
                 stack.append((tag, is_hidden))
                 open_count[tag] = open_count.get(tag, 0) + 1
@@ -180,13 +187,7 @@ def _collect(html: str) -> list[_Table]:
             if not open_tables:
                 continue
             tbl = open_tables[-1][0]
-            if tag in ("thead", "tbody", "tfoot"):
-                tbl.end_row()
-                tbl.section = tag
-            elif tag == "tr":
-                tbl.end_row()
-                tbl.row = []
-            elif tag in ("td", "th"):
+            if tag == "td" or tag == "th":
                 tbl.end_cell()
                 if tbl.row is None:
                     tbl.row = []
@@ -197,8 +198,15 @@ def _collect(html: str) -> list[_Table]:
                     "colspan": _span(attrs.get("colspan")),
                     "rowspan": _span(attrs.get("rowspan")),
                 }
-            elif tag == "a" and tbl.cell is not None and tbl.cell["href"] is None and "href" in attrs:
-                tbl.cell["href"] = attrs["href"]
+            elif tag == "tr":
+                tbl.end_row()
+                tbl.row = []
+            elif tag == "a":
+                if tbl.cell is not None and tbl.cell["href"] is None and "href" in attrs:
+                    tbl.cell["href"] = attrs["href"]
+            elif tag in ("thead", "tbody", "tfoot"):
+                tbl.end_row()
+                tbl.section = tag
             continue
         # end tag: pop to the matching open element, closing what it implies
         if tag in _VOID or not open_count.get(tag):
@@ -277,20 +285,37 @@ def _expand(rows: list[list[dict]]) -> list[list[tuple[str, str | None]]]:
     return out
 
 
-def parse_tables(html: str | None) -> list[tuple[list[list[str]], list[list[tuple[str, str | None]]]]]:
-    """Parse one page into its visible, non-empty tables: ``[(header_rows, body_rows), ...]``."""
+def _has_text(tbl: _Table) -> bool:
+    for _sec, row in tbl.rows:
+        for cell in row:
+            for part in cell["parts"]:
+                if not part.isspace() and part:
+                    return True
+    return False
+
+
+def parse_tables(
+    html: str | None, keep: Callable[[int, int], bool] | None = None
+) -> list[tuple[list[list[str]], list[list[tuple[str, str | None]]]]]:
+    """Parse one page into its visible, non-empty tables: ``[(header_rows, body_rows), ...]``.
+
+    With ``keep(table_idx, n_tables)``, tables that are not kept come back as ``None`` (their
+    positions still count), which saves building their cells.
+    """
     if not html:
         return []
+    tables = [t for t in _collect(html) if any(r for _s, r in t.rows) and _has_text(t)]
+    n = len(tables)
     result = []
-    for tbl in _collect(html):
-        rows = [(sec, r) for sec, r in tbl.rows if r]
-        if not rows:
+    for idx, tbl in enumerate(tables):
+        if keep is not None and not keep(idx, n):
+            result.append(None)
             continue
+        rows = [(sec, r) for sec, r in tbl.rows if r]
         head = [r for sec, r in rows if sec == "thead"]
         if head:
             rest = [(sec, r) for sec, r in rows if sec != "thead"]
         else:
-            head = []
             i = 0
             while i < len(rows) and all(c["th"] for c in rows[i][1]):
                 head.append(rows[i][1])
@@ -301,13 +326,9 @@ def parse_tables(html: str | None) -> list[tuple[list[list[str]], list[list[tupl
         head_g = _expand(head)
         body_g = _expand(body) + _expand(foot)
         width = max([len(r) for r in head_g + body_g] or [0])
-        if width == 0:
-            continue
         pad = ("", None)
         head_g = [r + [pad] * (width - len(r)) for r in head_g]
         body_g = [r + [pad] * (width - len(r)) for r in body_g]
-        if not any(t for r in head_g + body_g for t, _h in r):
-            continue
         result.append(([[t for t, _h in r] for r in head_g], body_g))
     return result
 
@@ -325,11 +346,12 @@ def _extract_batches(
         out = {name: [] for name in base}
         source_rows: list[int] = []
         for i, (pid, html) in enumerate(zip(ids, htmls)):
-            tables = parse_tables(html)
+            tables = parse_tables(html, keep)
             n = len(tables)
-            for t_idx, (header, body) in enumerate(tables):
-                if keep is not None and not keep(t_idx, n):
+            for t_idx, table in enumerate(tables):
+                if table is None:
                     continue
+                header, body = table
                 for r_idx, row in enumerate(body):
                     out["page_id"].append(pid)
                     out["table_idx"].append(t_idx)
