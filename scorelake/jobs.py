@@ -274,7 +274,8 @@ def attendance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attendance_validation(spark: SparkSession, root: str) -> DataFrame:
-    return Y.attendance_validation(*_drive(spark, root))
+    """Line statuses; good rows go to an attendance table and bad lines to a quarantine table."""
+    return Y.load_validated_attendance(*_drive(spark, root), new_run_dir(spark, "attendance_checked"))
 
 
 def training_calendar(spark: SparkSession, root: str) -> DataFrame:

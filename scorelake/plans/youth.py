@@ -287,7 +287,12 @@ def attendance(drive_files: DataFrame, export_lines: DataFrame) -> DataFrame:
 def attendance_validation(drive_files: DataFrame, export_lines: DataFrame) -> DataFrame:
     """Per data line of the attendance files: ``ok``, or ``quarantined`` with the first failing check."""
     files = current_files(drive_files, ATTENDANCE_FILES)
-    rows = header_rows(csv_sniff_scan(lines_of(export_lines, files)))
+    status = validate_attendance_rows(header_rows(csv_sniff_scan(lines_of(export_lines, files))))
+    return status.select("file_id", "line_no", "status", "reason")
+
+
+def validate_attendance_rows(rows: DataFrame) -> DataFrame:
+    """Status and reason per attendance data line carrying ``header`` and ``cells``."""
     h, c = F.col("header"), F.col("cells")
     person = cell_by_label(h, c, "Person")
     start = cell_by_label(h, c, "Training Start Datetime")
@@ -303,9 +308,28 @@ def attendance_validation(drive_files: DataFrame, export_lines: DataFrame) -> Da
         "file_id", "line_no",
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
+        "cells",
     )
 
 
+def load_validated_attendance(drive_files: DataFrame, export_lines: DataFrame, root: str) -> DataFrame:
+    """Validate attendance lines, store good rows in ``<root>/attendance`` and bad lines with their
+    reason in ``<root>/quarantine`` (both as full refreshes); returns the per-line statuses."""
+    from scorelake.sinks.loads import full_refresh
+
+    files = current_files(drive_files, ATTENDANCE_FILES)
+    rows = header_rows(csv_sniff_scan(lines_of(export_lines, files)))
+    from scorelake.session import work_root
+
+    work_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    status = validate_attendance_rows(rows)
+    good = status.filter(F.col("status") == "ok").select("file_id", "line_no")
+    full_refresh(attendance_from_rows(rows.join(good, ["file_id", "line_no"], "left_semi")).select(*ATTENDANCE_COLUMNS), f"{root}/attendance")
+    full_refresh(status.filter(F.col("status") == "quarantined").select("file_id", "line_no", "reason", "cells"), f"{root}/quarantine")
+    return status.select("file_id", "line_no", "status", "reason")
+
+
 # ----------------------------------------------------------------------------------------
 # calendar
 # ----------------------------------------------------------------------------------------

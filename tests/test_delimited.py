@@ -93,7 +93,7 @@ def test_readers_use_the_highest_version(spark):
     assert got == [("", None, dt.date(2011, 6, 5), "Club"), ("Ann Example", "AE", dt.date(2010, 4, 3), "Club, U15")]
 
 
-def test_attendance_parsing_and_validation(spark):
+def test_attendance_parsing_and_validation(spark, scratch):
     files = files_df(spark, [(3, 7, "attendance_export.csv", 1)])
     # made-up attendance lines for the test, including bad ones
     lines = spark.createDataFrame(
@@ -114,6 +114,11 @@ def test_attendance_parsing_and_validation(spark):
     assert att["Bo Sample"].Stufe == "Club" and att["Bo Sample"].Abwesenheitsgrund == "Sick"
     assert att[None].Anwesend is None
     val = {r.line_no: (r.status, r.reason) for r in Y.attendance_validation(files, lines).collect()}
+    stored = Y.load_validated_attendance(files, lines, scratch)
+    assert {r.line_no: (r.status, r.reason) for r in stored.collect()} == val
+    from scorelake.sinks.loads import read_current
+    assert read_current(spark, f"{scratch}/attendance").count() == 2
+    assert sorted(r.reason for r in read_current(spark, f"{scratch}/quarantine").collect()) == ["bad_datetime", "bad_flag", "cell_count", "missing_person"]
     assert val == {
         2: ("ok", None), 3: ("ok", None), 4: ("quarantined", "missing_person"), 5: ("quarantined", "bad_datetime"),
         6: ("quarantined", "bad_flag"), 7: ("quarantined", "cell_count"),

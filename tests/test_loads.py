@@ -110,3 +110,17 @@ def test_append_replay_is_idempotent_and_keeps_earliest(spark, data_root, scratc
     assert mism == 0
     report = LL.load_run_report(spark, comps, pages).orderBy("fetched_at", "page_id").collect()
     assert report[-1].total == n and sum(r.written for r in report) == n
+
+
+def test_league_load_drains_the_backlog_by_the_cap(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    comps = read_table(spark, root, "competitions").withColumn("detail_cap", F.lit(6))
+    pages = read_table(spark, root, "site_pages")
+    played = FB.fixtures(comps, pages).count()
+    seen = []
+    for _ in range(3):
+        report = {r.table: r for r in LL.league_load(spark, comps, pages, f"{scratch}/league").collect()}
+        seen.append(spark.read.parquet(f"{scratch}/league/gk_stats").select("match_id").distinct().count())
+        assert report["fixtures"].total == played
+    assert seen == [min(6, played), min(12, played), min(18, played)]
+    assert report["teams"].written == 0 and report["scores"].written == 0
