@@ -58,11 +58,13 @@ def ship_package(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints: ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. When it is unset (a local
-    session, as in tests), a fresh folder is created and registered as the checkpoint dir.
+    On a cluster this must be set to a shared file system (a missing setting is an error).
+    In a local session where it is unset, a fresh folder is created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         root = tempfile.mkdtemp(prefix="scorelake-work-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
