@@ -124,3 +124,25 @@ def test_league_load_drains_the_backlog_by_the_cap(spark, data_root, scratch):
         assert report["fixtures"].total == played
     assert seen == [min(6, played), min(12, played), min(18, played)]
     assert report["teams"].written == 0 and report["scores"].written == 0
+
+
+def test_parquet_scan_reads_files_whose_types_drift(spark, scratch):
+    from scorelake.sources.parquet import parquet_scan
+
+    # made-up snapshot folders for the test: the same column as number, then as text
+    spark.createDataFrame([(1, 30)], "gp long, sa long").write.parquet(f"{scratch}/snap/snapshot=a_2031-01-01")
+    spark.createDataFrame([("2", "Shots", 40)], "gp string, team string, shots long").write.parquet(f"{scratch}/snap/snapshot=a_2031-01-02")
+    df = parquet_scan(spark, f"{scratch}/snap", {"snapshot": "string"})
+    got = sorted((r.snapshot, r.gp, r.sa, r.shots) for r in df.collect())
+    assert got == [("a_2031-01-01", "1", 30, None), ("a_2031-01-02", "2", None, 40)]
+
+
+def test_file_listing_and_sql_over_frames(spark, scratch):
+    from scorelake.sources.files import file_listing
+    from scorelake.sources.tables import sql_over_frames
+
+    spark.range(3).write.parquet(f"{scratch}/t")
+    files = file_listing(spark, f"{scratch}/t", "*.parquet")
+    assert files.count() >= 1 and all(r.file_name.endswith(".parquet") and r.length > 0 for r in files.collect())
+    out = sql_over_frames(spark, "SELECT count(*) AS n FROM {f} WHERE id >= :lo", {"lo": 1}, f=spark.range(3))
+    assert out.first().n == 2
