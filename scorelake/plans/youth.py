@@ -126,6 +126,11 @@ def skill_cells_long(cells: DataFrame) -> DataFrame:
     starts at line 5. ``index`` is ``item position x data lines + line position`` (0-based),
     assigned before blank cells are dropped, so one export cell keeps one index.
     """
+    from scorelake.session import work_root
+
+    # the split lines feed the header lookup, the line numbering and the data rows
+    work_root(cells.sparkSession)
+    cells = cells.checkpoint()
     heads = leading_lines(cells, 4)
     hdr = heads.groupBy("file_id").agg(
         F.max(F.when(F.col("line_pos") == 2, F.col("cells"))).alias("categories"),
