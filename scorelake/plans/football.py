@@ -500,6 +500,8 @@ def match_details(competitions: DataFrame, site_pages: DataFrame, fx: DataFrame
     """
     fx = fx if fx is not None else fixtures_internal(competitions, site_pages)
     tables = match_tables(site_pages, chosen_match_pages(site_pages, fx))
+    work_root(site_pages.sparkSession)
+    tables = tables.checkpoint()
     return keeper_rows(tables), shot_rows(tables)
 
 
