@@ -22,7 +22,7 @@ GOAL = "Goal"
 PENALTY_NOTE = "Penalty"
 
 
-#: Reference statement of :func:`page_fetch_audit` over the ``site_pages`` table.
+#: Independent SQL statement of :func:`page_fetch_audit` over the ``site_pages`` table.
 PAGE_FETCH_AUDIT_SQL = """
 WITH p AS (
   SELECT page_id, url, fetched_at,
@@ -44,7 +44,7 @@ FROM p LEFT JOIN first_ok USING (url)
 GROUP BY 1, 2
 """
 
-#: Reference statement of :func:`unchanged_refetches` over the ``site_pages`` table.
+#: Independent SQL statement of :func:`unchanged_refetches` over the ``site_pages`` table.
 UNCHANGED_REFETCHES_SQL = """
 WITH ok AS (
   SELECT page_id, url, fetched_at, html FROM site_pages

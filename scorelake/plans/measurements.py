@@ -22,7 +22,7 @@ KEEPER_POSITION = "Goal"
 MEASUREMENT_COLUMNS = ID_COLUMNS + ["variable", "value"]
 
 
-#: Reference statement of :func:`duplicate_workbook_files` over ``workbook_files`` and ``drive_files``.
+#: Independent SQL statement of :func:`duplicate_workbook_files` over ``workbook_files`` and ``drive_files``.
 DUPLICATE_WORKBOOK_FILES_SQL = """
 WITH groups AS (
   SELECT content, min(file_id) AS group_file_id, count(*) AS copies

@@ -35,7 +35,7 @@ ROSTER_BIRTH_FORMATS = ["dd.MM.yyyy", "d.M.yyyy"]
 BUILD_UP_BEHAVIOUR = "Spielaufbau"
 
 
-#: Reference statement of :func:`latest_file_versions` over the ``drive_files`` table.
+#: Independent SQL statement of :func:`latest_file_versions` over the ``drive_files`` table.
 LATEST_FILE_VERSIONS_SQL = """
 WITH ranked AS (
   SELECT *,
