@@ -131,3 +131,56 @@ def test_attendance_and_training_reports(spark, data_root):
         for i, c in enumerate(g.chronic):
             prev = mins[max(0, i - 4):i]
             assert (c is None or np.isnan(c)) if not prev else abs(c - np.mean(prev)) < 1e-9
+
+
+def test_fixture_derived_reports(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    comps, pages = read_table(spark, root, "competitions"), read_table(spark, root, "site_pages")
+    fx_df = FB.fixtures_internal(comps, pages)
+    f = fx_df.toPandas()
+    pat = r"^\s*\((\d+)\)\s*(\d+)\s*–\s*(\d+)\s*\((\d+)\)\s*$"
+    m = f.score.str.extract(pat)
+    so = f[m[0].notna()].assign(p=m[0].astype(float), q=m[3].astype(float))
+    got = FR.penalty_shootouts(fx_df).toPandas()
+    want_winner = [h if p > q else a if q > p else None for h, a, p, q in zip(so.home_id, so.away_id, so.p, so.q)]
+    assert sorted(zip(got.match_id, got.winner_id.fillna(""))) == sorted(zip(so.match_id, [w or "" for w in want_winner]))
+    assert len(got) > 0
+    counts = FR.fixture_column_counts(fx_df).toPandas()
+    for c in ["xg", "notes", "round", "match_id"]:
+        for cid, g in f.groupby("competition_id"):
+            n = int((g[c].notna() & (g[c].astype(str) != "")).sum())
+            assert counts[(counts.competition_id == cid) & (counts.column_name == c)].non_blank.iloc[0] == n
+    teams = FB.teams_from_fixtures(fx_df, comps).toPandas()
+    cand = pd.concat([
+        f[["home_id", "home", "competition_id", "fixture_idx"]].set_axis(["team_id", "name", "c", "o"], axis=1).assign(side=0),
+        f[["away_id", "away", "competition_id", "fixture_idx"]].set_axis(["team_id", "name", "c", "o"], axis=1).assign(side=1),
+    ]).sort_values(["side", "c", "o"]).drop_duplicates("team_id")
+    strip = dict(zip(comps.toPandas().competition_id, comps.toPandas().strip_country))
+    want = {t: (n.rsplit(" ", 1)[0] if strip.get(c) and " " in n else n) for t, n, c in zip(cand.team_id, cand.name, cand.c)}
+    assert dict(zip(teams.team_id, teams.team_name)) == want
+
+
+def test_measurement_reports(spark, data_root):
+    from scorelake.plans import measurements as MS
+
+    root = os.path.join(data_root, "sf0.1")
+    wb = read_table(spark, root, "workbook_files")
+    m = MS.body_measurements_all_positions(wb).toPandas()
+    m["d"] = pd.to_datetime(m.date, format="%Y-%m-%d", errors="coerce")
+    ok = m[m.d.notna()]
+    daily = ok.groupby(["name", "vorname", "birthday", "variable", "d"], dropna=False).value.mean().reset_index()
+    got = MS.measurement_growth(wb).toPandas()
+    for key, g in list(daily.groupby(["name", "vorname", "birthday", "variable"], dropna=False))[:200]:
+        g = g.sort_values("d")
+        row = got[(got.name == key[0]) & (got.vorname == key[1]) & (got.variable == key[3])]
+        row = row[row.birthday.isna()] if pd.isna(key[2]) else row[row.birthday == key[2]]
+        assert len(row) == 1
+        assert abs(row.change.iloc[0] - (g.value.iloc[-1] - g.value.iloc[0])) < 1e-9 and row.dates.iloc[0] == len(g)
+    med = MS.measurement_median_approx(wb).toPandas()
+    m["level"] = m.team.map(lambda t: t.rsplit(", ", 1)[-1] if isinstance(t, str) else None)
+    for r in med.itertuples():
+        vals = np.sort(m[(m.level == r.level) & (m.variable == r.variable)].value.to_numpy()) if r.level is not None else None
+        if vals is None:
+            continue
+        ranks = np.nonzero(vals == r.median)[0]
+        assert len(vals) == r.n and len(ranks) and min(abs(ranks - 0.5 * len(vals))) <= max(1, 0.01 * len(vals))
