@@ -184,3 +184,45 @@ def test_measurement_reports(spark, data_root):
             continue
         ranks = np.nonzero(vals == r.median)[0]
         assert len(vals) == r.n and len(ranks) and min(abs(ranks - 0.5 * len(vals))) <= max(1, 0.01 * len(vals))
+
+
+def test_schedule_audits(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    comps, pages = read_table(spark, root, "competitions"), read_table(spark, root, "site_pages")
+    runs = FB.fixtures_all_fetches(comps, pages)
+    r = runs.select("competition_id", "page_id", "inserted_timestamp", "match_id").toPandas()
+    want = set()
+    for _cid, g in r.groupby("competition_id"):
+        order = g[["page_id", "inserted_timestamp"]].drop_duplicates().sort_values(["inserted_timestamp", "page_id"]).page_id.tolist()
+        prev: set = set()
+        for pid in order:
+            cur = set(g[g.page_id == pid].match_id)
+            want |= {(pid, m) for m in cur - prev}
+            prev = cur
+    got = FR.schedule_changes(runs).toPandas()
+    assert set(zip(got.page_id, got.match_id)) == want
+    variants = FR.team_name_variants(comps, pages).toPandas()
+    assert len(variants) > 0 and all(list(n) == sorted(n) and len(n) == k >= 2 for n, k in zip(variants.names, variants.n_names))
+
+
+def test_roster_links(spark, data_root):
+    import unicodedata
+
+    root = os.path.join(data_root, "sf0.1")
+    files, lines = read_table(spark, root, "drive_files"), read_table(spark, root, "export_lines")
+    att, roster = Y.attendance(files, lines), Y.keeper_dimension(files, lines)
+    got = YR.roster_attendance_link(att, roster, files).toPandas()
+    folder = dict(zip(files.toPandas().file_id, files.toPandas().folder_id))
+
+    def norm(s):
+        return None if s is None else unicodedata.normalize("NFC", " ".join(s.split()).casefold())
+
+    r = roster.toPandas()
+    names: dict = {}
+    for f, n in zip(r.folder_id, r["Player Name"]):
+        if n is not None:
+            names.setdefault((f, norm(n)), set()).add(n)
+    a = att.filter("Position = 'Torhüter'").select("file_id", "Keeper").distinct().toPandas()
+    want = {(f, k): sorted(names.get((folder[f], norm(k)), set())) for f, k in zip(a.file_id, a.Keeper)}
+    assert {(f, k): list(n) for f, k, n in zip(got.file_id, got.Keeper, got.roster_names)} == want
+    assert all(m == (len(n) > 0) for m, n in zip(got.matched, got.roster_names))
