@@ -53,3 +53,13 @@ def test_page_html_is_never_broadcast(spark, data_root):
     for block in plan.split("BroadcastExchange")[1:]:
         head = block.split("\n")[0:3]
         assert not any("html" in line for line in head)
+
+
+def test_leading_lines_trim_before_the_shuffle(spark, sf001):
+    from scorelake.sources.delimited import leading_lines
+
+    plan = leading_lines(read_table(spark, sf001, "export_lines"), 4)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    partial = [i for i, l in enumerate(lines) if "WindowGroupLimit" in l and "Partial" in l]
+    exchange = [i for i, l in enumerate(lines) if "Exchange" in l]
+    assert partial and exchange and max(partial) > min(exchange)
