@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,3 +28,15 @@ def stored(df: DataFrame) -> DataFrame:
     """The same rows read back from the session's shared checkpoint folder, so they are computed once."""
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def write_file(folder: str, name: str, data: bytes) -> None:
+    """Write a file into a shared folder given as URI or path; a repeated attempt replaces it whole."""
+    from pyarrow import fs
+
+    store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    store.create_dir(root, recursive=True)
+    part = f"{root}/_{name}.{uuid.uuid4().hex}"
+    with store.open_output_stream(part, compression=None) as out:
+        out.write(data)
+    store.move(part, f"{root}/{name}")

@@ -13,6 +13,8 @@ from scorelake.llm.common import free_name
 
 #: A text with more than this share of all rows is sorted in several parts.
 PART_SHARE = 1 / 1000
+#: Characters of a text in a splitter; the digest after them keeps splitters short and parts long shared beginnings.
+HEAD = 16
 
 
 def mark_copies(docs: DataFrame, keep: str = "smallest", text: Column | None = None, into: str = "copies") -> DataFrame:
@@ -30,7 +32,7 @@ def mark_copies(docs: DataFrame, keep: str = "smallest", text: Column | None = N
         raise ValueError("keep is 'smallest' or 'largest'")
     best = F.min if keep == "smallest" else F.max
     names = [*docs.columns, into]
-    body, sha, part, parts, known, total = (free_name(names, n) for n in ("body", "sha", "part", "parts", "known_id", "known_size"))
+    body, head, sha, part, parts, known, total = (free_name(names, n) for n in ("body", "head", "sha", "part", "parts", "known_id", "known_size"))
     rows = docs.withColumn(body, F.coalesce(text if text is not None else F.col("text"), F.lit("")))
     digest = F.sha2(F.col(body).cast("binary"), 256)
 
@@ -46,9 +48,10 @@ def mark_copies(docs: DataFrame, keep: str = "smallest", text: Column | None = N
         rows.withColumn(sha, digest)
         .join(F.broadcast(frequent), sha, "left")
         .withColumn(part, F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col(parts)), F.lit(0)))
-        .repartitionByRange(body, part)
+        .withColumn(head, F.substring(body, 1, HEAD))
+        .repartitionByRange(head, sha, part)
     )
-    equal = Window.partitionBy(body, part)
+    equal = Window.partitionBy(head, sha, part, body)
     order = F.col("doc_id").asc_nulls_last() if keep == "smallest" else F.col("doc_id").desc_nulls_last()
     keep_id = F.when(F.col(parts).isNull(), best("doc_id").over(equal)).otherwise(F.col(known))
     size = F.when(F.col(parts).isNull(), F.count(F.lit(1)).over(equal)).otherwise(F.col(total))

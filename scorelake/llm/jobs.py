@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import decontaminate, exact_dedup, shard_tree
+from scorelake.llm import decontaminate, exact_dedup, packing, shard_tree, token_archive
 from scorelake.llm.common import read_table
+from scorelake.session import new_run_dir
 
 #: Shards that hold the documents.
 SHARDS = 24
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts and whether it is the one that stays (the largest id)."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -37,3 +45,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     tree = shard_tree.regular_tree(SHARDS)
     placed = shard_tree.place_documents(read_table(spark, folder, "documents"), tree, shard_tree.with_new_region(tree))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def archived_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place and checksum in a new archive of all token ids, as read back from its files."""
+    target = new_run_dir(spark, "token-archive")
+    docs = read_table(spark, folder, "documents")
+    files = token_archive.write_archive(docs, target, tokenizer_file("byte_bpe_50k.json"))
+    return token_archive.read_archive(spark, target, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 4096 tokens."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
