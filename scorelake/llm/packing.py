@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.tokens import WordwiseEncoder
+from scorelake.llm.tokens import encoder_of_process
 
 #: Tokens of the documents that are packed together.
 WINDOW_TOKENS = 2_000_000
@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, keeps_spaces: bool = False,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordwiseEncoder(tokenizer, keeps_spaces), np.array([end_id], dtype=np.uint32)
+        encoder, end = encoder_of_process(tokenizer, keeps_spaces), np.array([end_id], dtype=np.uint32)
         sequence = TaskContext.get().partitionId() << 36
         held: list[tuple[int | None, int, int, np.ndarray]] = []  # id, ids already packed, ids in all, ids to pack
 

@@ -21,7 +21,12 @@ LOW, WORD = np.uint64(1 << 32), np.uint64(32)
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids, their scaled frequencies, and each id's place among them."""
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < 1 << 22:  # a vocabulary: count by id instead of sorting
+        by_id = np.bincount(ids)
+        symbols = np.flatnonzero(by_id)
+        counts, places = by_id[symbols], (np.cumsum(by_id > 0) - 1)[ids]
+    else:
+        symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     room = (1 << SCALE) - max(2, len(symbols))
     if room < len(symbols):
         raise ValueError("too many distinct ids for the frequency table")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelake.llm import rans
 from scorelake.llm.common import stored, write_file
-from scorelake.llm.tokens import WordwiseEncoder
+from scorelake.llm.tokens import encoder_of_process
 
 #: Ids gathered for one file; a longer document has a file of its own.
 FILE_TOKENS = 4_000_000
@@ -41,7 +41,7 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str, keeps_spaces: bo
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordwiseEncoder(tokenizer, keeps_spaces), np.array([end_id], dtype=np.uint32)
+        encoder, end = encoder_of_process(tokenizer, keeps_spaces), np.array([end_id], dtype=np.uint32)
         part, held, size, files = TaskContext.get().partitionId(), [], 0, []
         name = lambda: f"ids-{part:06d}-{len(files):06d}.tokens"
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -17,39 +18,57 @@ class WordwiseEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, word by word.
 
     ``keeps_spaces`` says whether white space belongs to the tokens, as in byte-level vocabularies that
-    split at ``\\s+(?!\\S)|\\s+``, or is dropped. Words met before are looked up; at most ``remembered``
-    of them are kept in memory.
+    split at ``\\s+(?!\\S)|\\s+``, or is dropped. Words met before are looked up. Up to ``remembered`` of
+    them are kept in memory; then those not met again since the last time are forgotten.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, remembered: int = 600_000):
+    def __init__(self, path: str, keeps_spaces: bool, remembered: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.pattern = SPACED_WORD if keeps_spaces else WORD
         self.keeps_spaces = keeps_spaces
         self.remembered = remembered
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes | bool] = {}
+        self.older: dict[str, bytes | bool] = {}
+
+    def _split(self, text: str) -> list[str]:
+        if self.keeps_spaces:
+            return SPACED_WORD.findall(text)
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for str.split alone
+            return WORD.findall(text)
+        return text.split()
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of every text as unsigned 32-bit integers; null counts as empty."""
-        split = [self.pattern.findall(text or "") for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = words
-        self._learn(list(new))
-        return [self._ids(text, words) for text, words in zip(texts, split, strict=True)]
-
-    def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            if self.keeps_spaces and word[-1].isspace() and word.strip(" \n\t\r"):
-                self.known[word] = None  # ends in a rarer white space, which joins a run of spaces after it
-
-    def _ids(self, text: str | None, words: list[str]) -> np.ndarray:
-        found = list(map(self.known.__getitem__, words))
-        if None in found:
+        split = [self._split(text or "") for text in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(own) if ids is None] for own in found]
+        learned = self._learn({words[i] for words, own in zip(split, gaps, strict=True) for i in own})
+        for words, own, missing in zip(split, found, gaps, strict=True):
+            for i in missing:
+                own[i] = learned[words[i]]
+        return [self._joined(text, own) for text, own in zip(texts, found, strict=True)]
+
+    def _learn(self, words: set[str]) -> dict[str, bytes | bool]:
+        """The ids of words that ``known`` lacks; False for one whose ids depend on what follows it."""
+        learned = {word: self.older[word] for word in words if word in self.older}
+        new = [word for word in words if word not in learned]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            joins = self.keeps_spaces and word[-1].isspace() and word.strip(" \n\t\r")  # a rarer white space and a run of spaces
+            learned[word] = False if joins else np.array(found.ids, dtype="<u4").tobytes()
+        if len(self.known) + len(learned) > self.remembered // 2:
+            self.older, self.known = self.known, {}
+        self.known.update(learned)
+        return learned
+
+    def _joined(self, text: str | None, found: list[bytes | bool]) -> np.ndarray:
+        if False in found:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.frombuffer(b"".join(found), dtype="<u4")
+
+
+@lru_cache(maxsize=1)
+def encoder_of_process(path: str, keeps_spaces: bool) -> WordwiseEncoder:
+    """The encoder that the tasks of one Python worker share, with the words it has met."""
+    return WordwiseEncoder(path, keeps_spaces)
