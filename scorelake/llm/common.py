@@ -30,12 +30,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_file(folder: str, name: str, data: bytes) -> None:
-    """Write a file into a shared folder given as URI or path; a repeated attempt replaces it whole."""
+def make_folder(folder: str) -> None:
+    """Create a shared folder given as URI or path."""
+    store, root = _store(folder)
+    store.create_dir(root, recursive=True)
+
+
+def _store(folder: str):
     from pyarrow import fs
 
-    store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-    store.create_dir(root, recursive=True)
+    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+
+
+def write_file(folder: str, name: str, data: bytes) -> None:
+    """Write a file into a shared folder given as URI or path; a repeated attempt replaces it whole."""
+    store, root = _store(folder)
     part = f"{root}/_{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(part, compression=None) as out:
         out.write(data)

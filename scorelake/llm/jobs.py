@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import decontaminate, exact_dedup, packing, shard_tree, token_archive
-from scorelake.llm.common import read_table
+from scorelake.llm import decontaminate, exact_dedup, packing, shard_tree, simhash, substring_dedup, token_archive, token_count
+from scorelake.llm.common import read_table, stored
 from scorelake.session import new_run_dir
 
 #: Shards that hold the documents.
@@ -52,10 +52,31 @@ def archived_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_dir(spark, "token-archive")
     docs = read_table(spark, folder, "documents")
     files = token_archive.write_archive(docs, target, tokenizer_file("byte_bpe_50k.json"))
-    return token_archive.read_archive(spark, target, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    rows = token_archive.read_files(spark, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_archive.with_starts(rows, files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in training sequences of 4096 tokens."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a training sequence."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counted = token_count.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id among the documents linked to it by near fingerprints."""
+    prints = simhash.with_fingerprints(read_table(spark, folder, "documents").select("doc_id", "text"), "own")
+    return simhash.with_components(stored(prints.select("doc_id", "own")), "own", "near").select("doc_id", "near.fingerprint", "near.component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat passages of documents with smaller ids, and the rest's digest."""
+    cut = substring_dedup.cut_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

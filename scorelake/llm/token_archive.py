@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm import rans
-from scorelake.llm.common import stored, write_file
+from scorelake.llm.common import make_folder, stored, write_file
 from scorelake.llm.tokens import encoder_of_process
 
 #: Ids gathered for one file; a longer document has a file of its own.
@@ -57,15 +57,16 @@ def write_archive(docs: DataFrame, folder: str, tokenizer: str, keeps_spaces: bo
             files.append(_file(folder, name(), held))
         yield pa.RecordBatch.from_pylist(files, pa.schema([("file", pa.string()), ("tokens", pa.int64()), ("bytes", pa.int64())]))
 
+    make_folder(folder)
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(rows.mapInArrow(write, "file string, tokens long, bytes long"))
 
 
-def read_archive(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Every document of an archive: ``doc_id, start, n_tokens, ids``.
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in the files of a folder: ``file, doc_id, in_file, n_tokens, ids``.
 
-    ``files`` is what ``write_archive`` returned. ``start`` counts the ids of all documents before this
-    one; ``ids`` are little-endian unsigned 32-bit integers.
+    ``in_file`` counts the ids before the document in its file; ``ids`` are little-endian unsigned 32-bit
+    integers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +88,17 @@ def read_archive(spark: SparkSession, folder: str, files: DataFrame) -> DataFram
                     ["file", "doc_id", "in_file", "n_tokens", "ids"],
                 )
 
-    if files.isEmpty():
-        return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids binary")
+    contents = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    return contents.mapInArrow(read, "file string, doc_id long, in_file long, n_tokens long, ids binary")
+
+
+def with_starts(docs: DataFrame, files: DataFrame) -> DataFrame:
+    """``docs`` of an archive with ``start``, the ids of all documents before each, instead of ``file, in_file``."""
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one short row for each file
     first = files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
-    contents = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-    docs = contents.mapInArrow(read, "file string, doc_id long, in_file long, n_tokens long, ids binary")
-    return docs.join(first, "file").select("doc_id", (F.col("first") + F.col("in_file")).alias("start"), "n_tokens", "ids")
+    return docs.join(first, "file").withColumn("start", F.col("first") + F.col("in_file")).drop("file", "in_file", "first")
+
+
+def read_archive(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Every document of the archive that ``write_archive`` wrote, returning ``files``: ``doc_id, n_tokens, ids, start``."""
+    return with_starts(read_files(spark, folder), files)

@@ -57,6 +57,8 @@ def _round(acc: np.ndarray, lane: np.ndarray) -> np.ndarray:
 def xxh64(buffer: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 42) -> np.ndarray:
     """XXH64 of every slice ``buffer[start : start + length]``; the buffer has eight spare bytes at its end."""
     out = np.empty(len(starts), dtype=np.uint64)
+    if not len(starts):
+        return out
     at = np.ndarray((len(buffer) - 7,), dtype="<u8", buffer=buffer, strides=(1,))
     order = np.argsort(lengths, kind="stable")
     sizes, begins = np.unique(lengths[order], return_index=True)
