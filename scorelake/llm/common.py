@@ -32,11 +32,12 @@ def stored(df: DataFrame) -> DataFrame:
 
 def make_folder(folder: str) -> None:
     """Create a shared folder given as URI or path."""
-    store, root = _store(folder)
+    store, root = file_store(folder)
     store.create_dir(root, recursive=True)
 
 
-def _store(folder: str):
+def file_store(folder: str):
+    """The file system of a folder given as URI or path, and the folder's path in it."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
@@ -44,7 +45,7 @@ def _store(folder: str):
 
 def write_file(folder: str, name: str, data: bytes) -> None:
     """Write a file into a shared folder given as URI or path; a repeated attempt replaces it whole."""
-    store, root = _store(folder)
+    store, root = file_store(folder)
     part = f"{root}/_{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(part, compression=None) as out:
         out.write(data)

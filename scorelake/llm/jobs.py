@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import decontaminate, exact_dedup, packing, shard_tree, simhash, substring_dedup, token_archive, token_count
+from scorelake.llm import decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count
 from scorelake.llm.common import read_table, stored
 from scorelake.session import new_run_dir
 
@@ -80,3 +80,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat passages of documents with smaller ids, and the rest's digest."""
     cut = substring_dedup.cut_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score by rules learned without the held-out third of the labels."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    scored = quality_rules.with_scores(docs, quality_rules.fit(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
