@@ -22,7 +22,7 @@ WINDOW = 13
 #: Words of the rarest part of a window, under which the sketch counts it.
 PART = 7
 #: Counters in each of the sketch's rows, a power of two. Beyond about as many windows' parts, more single windows pass it.
-CELLS = 1 << 26
+CELLS = 1 << 27
 ROWS = 2
 SLICE = 1 << 20
 #: Windows that a task compares among themselves before it sends any.
@@ -181,7 +181,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW, part: int = PAR
     spark = docs.sparkSession
     last = np.iinfo(np.int64).max
     key, digest = free_name(docs.columns, "key"), free_name(docs.columns, "digest")
-    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(int(last)))).withColumn(digest, F.hash("text"))
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(int(last))))
+    shared = not keyed.groupBy(key).count().filter("count > 1").isEmpty()  # then the text tells such rows apart
+    keyed = keyed.withColumn(digest, F.hash("text") if shared else F.lit(0))
     sketch = spark.sparkContext.broadcast(repeated_parts(docs, window, part, cells))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
