@@ -89,17 +89,16 @@ def repeated_parts(docs: DataFrame, window: int = WINDOW, part: int = PART, cell
     slice_size = min(SLICE, cells)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = np.zeros((ROWS, cells), dtype=np.uint8)
-        for batch in batches:
-            for parts in _counted(batch, window, part):
-                for row in range(ROWS):
-                    hit = np.sort(_cells(parts, row, cells))
-                    again = hit[1:][hit[1:] == hit[:-1]]
-                    sketch[row, hit] = np.minimum(sketch[row, hit] + 1, 2)
-                    sketch[row, again] = 2
+        counted = [parts for batch in batches for parts in _counted(batch, window, part)]  # a fraction of the text's size
         for row in range(ROWS):
+            sketch = np.zeros(cells, dtype=np.uint8)
+            for parts in counted:
+                hit = np.sort(_cells(parts, row, cells))
+                again = hit[1:][hit[1:] == hit[:-1]]
+                sketch[hit] = np.minimum(sketch[hit] + 1, 2)
+                sketch[again] = 2
             for at in range(0, cells, slice_size):
-                one = sketch[row, at : at + slice_size]
+                one = sketch[at : at + slice_size]
                 if one.any():
                     bits = np.concatenate((np.packbits(one > 0), np.packbits(one > 1)))
                     yield pa.RecordBatch.from_arrays([pa.array([(row * cells + at) // slice_size]), pa.array([zlib.compress(bits, 1)])], ["slice", "bits"])

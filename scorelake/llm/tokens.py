@@ -22,7 +22,7 @@ class WordwiseEncoder:
     them are kept in memory; then those not met again since the last time are forgotten.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, remembered: int = 800_000):
+    def __init__(self, path: str, keeps_spaces: bool, remembered: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
