@@ -152,7 +152,10 @@ def parse_timestamp(col: Column | str, fmt: str, strict: bool = False) -> Column
     c = _c(col)
     if strict:
         return F.to_timestamp_ntz(c, F.lit(fmt))
-    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    # read as UTC and counted from the epoch, so that no clock change of the session's zone can move it
+    at = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(fmt + " XXX"))
+    seconds = (F.unix_micros(at) / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def time_of_day(ts: Column | str) -> Column:

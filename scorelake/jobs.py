@@ -212,7 +212,8 @@ def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
-    return FR.schedule_changes(FB.fixtures_all_fetches(*_football(spark, root)))
+    tables = _football(spark, root)
+    return FR.schedule_changes(FB.fixtures_all_fetches(*tables), FB.schedule_fetches(*tables))
 
 
 def fixture_column_counts(spark: SparkSession, root: str) -> DataFrame:

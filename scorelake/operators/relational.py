@@ -159,8 +159,11 @@ def running_total(
         Window.unboundedPreceding, -1
     )
     offsets = totals.withColumn("__off", F.coalesce(F.sum("__n").over(off_w), F.lit(0))).drop("__n")
+    offsets = offsets.select(F.col("__off"), *[F.col(f"`{c}`").alias(f"__g{i}") for i, c in enumerate([*group, "__pid"])])
+    same = reduce(lambda a, b: a & b, [F.col(f"`{c}`").eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate([*group, "__pid"])])
     return (
-        summed.join(offsets, [*group, "__pid"])
+        summed.join(offsets, same)
+        .drop(*[f"__g{i}" for i in range(len(group) + 1)])
         .withColumn(name, F.col("__off") + F.col("__local"))
         .drop("__pid", "__local", "__off", "__v")
     )

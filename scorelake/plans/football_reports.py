@@ -362,10 +362,13 @@ def team_name_variants(competitions: DataFrame, site_pages: DataFrame) -> DataFr
     return g.withColumn("n_names", F.size("names").cast("int")).filter(F.col("n_names") >= 2)
 
 
-def schedule_changes(fx_all: DataFrame) -> DataFrame:
-    """Per schedule fetch, the matches played now but not in the competition's previous fetch."""
-    runs = fx_all.select("competition_id", "page_id", "inserted_timestamp").distinct()
-    runs = ordinals_within(runs, ["competition_id"], ["inserted_timestamp", "page_id"], "run_no")
+def schedule_changes(fx_all: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per schedule fetch, the matches played now but not in the competition's previous fetch.
+
+    ``fetches`` are all successful schedule fetches: one that shows no played match counts as well.
+    """
+    runs = fetches.select("competition_id", "page_id", "fetched_at").distinct()
+    runs = ordinals_within(runs, ["competition_id"], ["fetched_at", "page_id"], "run_no")
     played = fx_all.select("competition_id", "page_id", "match_id", "score", F.col("inserted_timestamp").alias("fetched_at")).join(
         runs.select("page_id", "run_no"), "page_id"
     )

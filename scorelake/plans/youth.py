@@ -11,6 +11,8 @@ calendar over the training period.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,6 +182,12 @@ TRAINING_COLUMNS = [
 _JOIN_KEYS = ["file_id", "Player", "Training Start Datetime", "Training Unit Short Text"]
 
 
+def _keys_given() -> Column:
+    """Whether all join keys hold something: a blank key, like a missing one, matches nothing."""
+    return reduce(lambda a, b: a & b, [F.col(k).cast("string") != "" for k in _JOIN_KEYS])
+
+
+
 def _training_select(df: DataFrame, behaviour: Column, duration: Column, extra: list[Column] = ()) -> DataFrame:
     return df.select(
         "index",
@@ -210,7 +218,7 @@ def training_skills_from_long(long: DataFrame) -> DataFrame:
         long,
         _JOIN_KEYS,
         F.col("category") == "DEF",
-        F.col("category") == "Verhalten",
+        (F.col("category") == "Verhalten") & _keys_given(),
         {"item": "__behaviour"},
     )
     defs = _training_select(joined, F.col("__behaviour"), F.col("value"))
@@ -233,7 +241,7 @@ def training_behaviours(drive_files: DataFrame, export_lines: DataFrame) -> Data
     Build-up rows carry a NULL behaviour.
     """
     long = skill_long(drive_files, export_lines)
-    beh = long.filter(F.col("category") == "Verhalten").select(
+    beh = long.filter((F.col("category") == "Verhalten") & _keys_given()).select(
         *_JOIN_KEYS, F.col("item").alias("__behaviour"), F.col("value").alias("__bvalue")
     )
     defs = long.filter(F.col("category") == "DEF").join(beh, _JOIN_KEYS, "inner")

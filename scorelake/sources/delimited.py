@@ -15,7 +15,6 @@ from scorelake.operators.relational import join_checked, ordinals_within
 #: Candidate separators in tie-break order.
 DELIMITERS = [";", ",", "\t"]
 BOM = "\ufeff"
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -37,8 +36,9 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
 
 def split_line(line: Column, delimiter: Column) -> Column:
     """Split at the delimiter outside double quotes; quoted cells lose their quotes and ``""`` becomes ``"``."""
-    pattern = F.concat(F.when(delimiter == "\t", F.lit("\t")).otherwise(delimiter), F.lit(_OUTSIDE_QUOTES))
-    parts = F.split(line, pattern, -1)
+    # each match is one cell with the delimiter before it; an unclosed quote reaches to the end of the line
+    cell = F.concat(delimiter, F.lit("((?:[^"), delimiter, F.lit('"]++|"[^"]*+(?:"|$))*+)'))
+    parts = F.regexp_extract_all(F.concat(delimiter, line), cell, 1)
 
     def unquote(c: Column) -> Column:
         quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')

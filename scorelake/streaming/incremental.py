@@ -26,9 +26,11 @@ from scorelake.sources.tables import EXPORT_LINES, SITE_PAGES
 
 
 def table_stream(spark: SparkSession, table_path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over one table's Parquet file(s), e.g. ``<root>/site_pages.parquet``."""
+    """A file stream over one table, e.g. ``<root>/site_pages.parquet``: one file, or a folder of part files."""
     folder, name = os.path.split(table_path.rstrip("/"))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if L.is_folder(spark, table_path):
+        return reader.parquet(table_path)
     if name.endswith(".parquet") and "*" not in name:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
@@ -112,7 +114,8 @@ def match_page_stream_shots(spark: SparkSession, competitions: DataFrame, site_p
 
     run_available(table_stream(spark, pages_path, SITE_PAGES), handle, f"{work}/checkpoint")
     ctx.unpersist()
-    return L.read_current(spark, shots_root)
+    stored = L.read_current(spark, shots_root)
+    return stored if stored is not None else FB.shots(competitions, site_pages.limit(0))
 
 
 def stream_keeper_rows(spark: SparkSession, work: str) -> DataFrame | None:
@@ -183,7 +186,7 @@ def attendance_stream_counts(spark: SparkSession, drive_files: DataFrame, lines_
     files.unpersist()
     parsed = L.read_stored(spark, parsed_root)
     if parsed is None:
-        return None
+        parsed = Y.attendance(drive_files, spark.createDataFrame([], EXPORT_LINES))
     rows = parsed.dropDuplicates(["file_id", "line_no"])
     return rows.groupBy("Trainingsteam", "Datum", "Zeit").agg(
         F.count(F.lit(1)).alias("listed"),

@@ -191,15 +191,15 @@ def test_schedule_audits(spark, data_root):
     comps, pages = read_table(spark, root, "competitions"), read_table(spark, root, "site_pages")
     runs = FB.fixtures_all_fetches(comps, pages)
     r = runs.select("competition_id", "page_id", "inserted_timestamp", "match_id").toPandas()
-    want = set()
-    for _cid, g in r.groupby("competition_id"):
-        order = g[["page_id", "inserted_timestamp"]].drop_duplicates().sort_values(["inserted_timestamp", "page_id"]).page_id.tolist()
+    want, fetches = set(), FB.schedule_fetches(comps, pages)
+    for cid, f in fetches.select("competition_id", "page_id", "fetched_at").toPandas().groupby("competition_id"):
+        g, order = r[r.competition_id == cid], f.sort_values(["fetched_at", "page_id"]).page_id.tolist()
         prev: set = set()
         for pid in order:
             cur = set(g[g.page_id == pid].match_id)
             want |= {(pid, m) for m in cur - prev}
             prev = cur
-    got = FR.schedule_changes(runs).toPandas()
+    got = FR.schedule_changes(runs, fetches).toPandas()
     assert set(zip(got.page_id, got.match_id)) == want
     variants = FR.team_name_variants(comps, pages).toPandas()
     assert len(variants) > 0 and all(list(n) == sorted(n) and len(n) == k >= 2 for n, k in zip(variants.names, variants.n_names))
