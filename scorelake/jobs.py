@@ -86,6 +86,11 @@ def match_detail_backlog(spark: SparkSession, root: str) -> DataFrame:
     return FB.match_detail_backlog(*_football(spark, root))
 
 
+def match_page_fetch_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing match pages of newly taken on competitions, whose crawl has gaps."""
+    return FB.match_page_fetch_gaps(_t(spark, root, "backfill_competitions"), _t(spark, root, "backfill_pages"))
+
+
 # ---- football loads ---------------------------------------------------------------------
 def fixtures_append_load(spark: SparkSession, root: str) -> DataFrame:
     return LL.fixtures_append_load(spark, *_football(spark, root), new_run_dir(spark, "fixtures_append"))
@@ -250,6 +255,10 @@ def goalie_daily_deltas(spark: SparkSession, root: str) -> DataFrame:
     return HK.goalie_daily_deltas(HK.goalie_history(_t(spark, root, "site_pages")))
 
 
+def goalie_team_splits(spark: SparkSession, root: str) -> DataFrame:
+    return HK.goalie_team_splits(HK.goalie_history(_t(spark, root, "site_pages")))
+
+
 def goalie_save_leaders(spark: SparkSession, root: str) -> DataFrame:
     return HK.goalie_save_leaders(HK.goalie_history(_t(spark, root, "site_pages")))
 
@@ -329,9 +338,7 @@ def export_version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def body_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Goalkeeper measurements, stored by full refresh of the measurements table."""
-    target = new_run_dir(spark, "body_measurements")
-    L.full_refresh(MS.body_measurements(_t(spark, root, "workbook_files")), target)
-    return L.read_current(spark, target)
+    return MS.load_body_measurements(_t(spark, root, "workbook_files"), new_run_dir(spark, "body_measurements"))
 
 
 def body_measurements_all_positions(spark: SparkSession, root: str) -> DataFrame:

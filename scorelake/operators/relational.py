@@ -201,11 +201,3 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack by name; columns missing from a frame are NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def cross_join_small(df: DataFrame, small: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Pair every row with a side whose row count is checked first (e.g. a one-row bounds frame)."""
-    n = small.count()
-    if n > max_rows:
-        raise ValueError(f"cross join side has {n} rows, above {max_rows}")
-    return df.crossJoin(F.broadcast(small))

@@ -21,11 +21,13 @@ from scorelake.functions import fields as FX
 from scorelake.operators.relational import dedupe_keep_first, join_checked
 from scorelake.operators.reshape import mirror_rows
 from scorelake.session import work_root
-from scorelake.sources.html import html_link_scan
+from scorelake.sources.html import html_link_scan, successful_pages
 
 #: Site origin prefixed to relative links.
 ORIGIN = "https://stats.example-football.test"
 MATCH_PREFIX = "/en/matches/"
+#: Part of the url of a competition's history and schedule pages.
+COMPETITION_PREFIX = "/en/comps/"
 SQUAD_PREFIX = "/en/squads/"
 #: Default round where a schedule has no Round column.
 DEFAULT_ROUND = "Regular Season"
@@ -81,26 +83,25 @@ KNOWN_LABELS = {
 # ----------------------------------------------------------------------------------------
 # page selection
 # ----------------------------------------------------------------------------------------
-_FETCH_INDEX: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+_FETCH_INDEX: "weakref.WeakKeyDictionary[DataFrame, dict[str, DataFrame]]" = weakref.WeakKeyDictionary()
 
 
-def ok_fetches(site_pages: DataFrame) -> DataFrame:
+def ok_fetches(site_pages: DataFrame, url_part: str | None = None) -> DataFrame:
     """Narrow list of successful fetches: ``(page_id, url, fetched_at)``.
 
-    Deciding "non-empty html" reads the html column, so the narrow list is built once per
-    page table and checkpointed; season, schedule and match-page selections of one job all
-    reuse it instead of scanning the pages three times.
+    Deciding "non-empty html" reads the html column, so ``url_part`` limits the read to pages
+    whose url contains it, and the list is built once per page table and url part and checkpointed.
     """
-    cached = _FETCH_INDEX.get(site_pages)
-    if cached is not None:
-        return cached
-    narrow = site_pages.filter(
-        (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)
-    ).select("page_id", "url", "fetched_at")
-    work_root(site_pages.sparkSession)
-    narrow = narrow.checkpoint()
-    _FETCH_INDEX[site_pages] = narrow
-    return narrow
+    known = _FETCH_INDEX.setdefault(site_pages, {})
+    if url_part not in known:
+        work_root(site_pages.sparkSession)
+        narrow = successful_pages(_pages_at(site_pages, url_part)).select("page_id", "url", "fetched_at")
+        known[url_part] = narrow.checkpoint()
+    return known[url_part]
+
+
+def _pages_at(site_pages: DataFrame, url_part: str | None) -> DataFrame:
+    return site_pages.filter(F.col("url").contains(url_part)) if url_part else site_pages
 
 
 def latest_per(fetches: DataFrame, key: list[str]) -> DataFrame:
@@ -109,13 +110,13 @@ def latest_per(fetches: DataFrame, key: list[str]) -> DataFrame:
     return fetches.groupBy(*key).agg(best).select(*key, "b.page_id", "b.fetched_at")
 
 
-def with_html(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Attach the html of the chosen page ids (the only wide read).
+def with_html(site_pages: DataFrame, chosen: DataFrame, url_part: str) -> DataFrame:
+    """Attach the html of the chosen page ids, whose urls contain ``url_part`` (the only wide read).
 
     The chosen ids are broadcast after a count shows they are few; the html side is never
     broadcast, whatever its compressed file size suggests.
     """
-    return join_checked(site_pages.select("page_id", "html"), chosen, "page_id", "inner")
+    return join_checked(_pages_at(site_pages, url_part).select("page_id", "html"), chosen, "page_id", "inner")
 
 
 def comp_number(url: Column) -> Column:
@@ -128,7 +129,7 @@ def comp_number(url: Column) -> Column:
 def _history_choice(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Latest successful season-history fetch per competition: ``(competition_id, page_id, fetched_at)``."""
     comps = competitions.select("competition_id", F.col("history_url").alias("url"))
-    return latest_per(ok_fetches(site_pages).join(comps, "url"), ["competition_id"])
+    return latest_per(ok_fetches(site_pages, COMPETITION_PREFIX).join(comps, "url"), ["competition_id"])
 
 
 def _seasons_from_rows(rows: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def latest_season(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
     Read from the first body row of table 0 of the latest successful season-history fetch.
     """
     chosen = _history_choice(competitions, site_pages)
-    rows = html_link_scan(with_html(site_pages, chosen), keep=lambda i, n: i == 0,
+    rows = html_link_scan(with_html(site_pages, chosen, COMPETITION_PREFIX), keep=lambda i, n: i == 0,
                           carry=["competition_id", "fetched_at"])
     return _seasons_from_rows(rows)
 
@@ -166,7 +167,7 @@ def seasons_and_schedules(
     hist = _history_choice(competitions, site_pages).withColumn("kind", F.lit("history"))
     sched = schedules.select("page_id", "competition_id", "fetched_at").withColumn("kind", F.lit("schedule"))
     rows = html_link_scan(
-        with_html(site_pages, hist.unionByName(sched)), keep=lambda i, n: i == 0,
+        with_html(site_pages, hist.unionByName(sched), COMPETITION_PREFIX), keep=lambda i, n: i == 0,
         carry=["competition_id", "fetched_at", "kind"],
     ).filter(F.col("table_idx") == 0)
     work_root(site_pages.sparkSession)
@@ -183,7 +184,7 @@ def seasons_and_schedules(
 def schedule_fetches(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Every successful schedule fetch of a followed competition, with its competition_id."""
     comps = competitions.select("competition_id", comp_number(F.col("history_url")).alias("comp_no"))
-    sched = ok_fetches(site_pages).withColumn(
+    sched = ok_fetches(site_pages, COMPETITION_PREFIX).withColumn(
         "comp_no",
         F.regexp_extract("url", "^" + FX._regex_quote(ORIGIN) + r"/en/comps/(\d+)/schedule/", 1),
     ).filter(F.col("comp_no") != "")
@@ -217,7 +218,7 @@ def schedule_rows(schedules: DataFrame, site_pages: DataFrame, played_only: bool
     ``page_id, competition_id, fetched_at, row_idx, labels, cells``.
     """
     rows = html_link_scan(
-        with_html(site_pages, schedules.select("page_id", "competition_id", "fetched_at")),
+        with_html(site_pages, schedules.select("page_id", "competition_id", "fetched_at"), COMPETITION_PREFIX),
         keep=lambda i, n: i == 0,
         carry=["competition_id", "fetched_at"],
     ).filter(F.col("table_idx") == 0)
@@ -377,8 +378,8 @@ def match_context(fx: DataFrame) -> DataFrame:
 
 def match_fetches(site_pages: DataFrame) -> DataFrame:
     """Successful match-report fetches with their match id."""
-    return ok_fetches(site_pages).withColumn(
-        "match_id", F.nullif(F.regexp_extract("url", FX._regex_quote(MATCH_PREFIX) + r"([^/?#]+)", 1), F.lit(""))
+    return ok_fetches(site_pages, MATCH_PREFIX).withColumn(
+        "match_id", FX.id_from_href("url", MATCH_PREFIX)
     ).filter(F.col("match_id").isNotNull())
 
 
@@ -394,7 +395,7 @@ def match_tables(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
     computed in one window over the page.
     """
     carry = ["match_id", "home_id", "away_id", "competition", "season"]
-    rows = html_link_scan(with_html(site_pages, chosen.select("page_id", *carry)), keep=_keep_match_tables, carry=carry)
+    rows = html_link_scan(with_html(site_pages, chosen.select("page_id", *carry), MATCH_PREFIX), keep=_keep_match_tables, carry=carry)
     page = Window.partitionBy("page_id")
 
     def first_player(table: int) -> Column:
@@ -532,6 +533,7 @@ def match_detail_backlog(
     fx = fixtures_internal(competitions, site_pages).withColumn("cutoff", F.col("inserted_timestamp"))
     if stored_keeper_ids is None or stored_shot_ids is None:
         tables = match_tables(site_pages, chosen_match_pages(site_pages, fx, before=F.col("cutoff")))
+        tables = tables.checkpoint()  # read for both sets
         kp = keeper_rows(tables).select("match_id").distinct()
         sh = shot_rows(tables).select("match_id").distinct()
         stored_keeper_ids = stored_keeper_ids if stored_keeper_ids is not None else kp
@@ -544,3 +546,35 @@ def match_detail_backlog(
     ranked = pending.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
     kept = ranked.filter(F.col("detail_cap").isNull() | (F.col("position") < F.col("detail_cap")))
     return kept.select("competition_id", "match_id", "url", "position")
+
+
+def match_page_fetch_gaps(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Played fixtures whose match page was never fetched successfully, and the run that refetches them.
+
+    One row per competition and day on which a schedule first showed the matches as played.
+    ``last_run`` is the run that completes the row when each run takes the competition's next
+    ``detail_cap`` gaps: 1 without a cap, NULL for a cap below 1.
+    """
+    latest = latest_per(schedule_fetches(competitions, site_pages), ["competition_id"]).select("competition_id", "page_id")
+    shown = fixtures_all_fetches(competitions, site_pages).filter(F.col("match_id").isNotNull())
+    played_now = shown.groupBy("competition_id", "match_id").agg(
+        F.to_date(F.min("inserted_timestamp")).alias("fetch_date"),
+        F.max_by("page_id", F.struct("inserted_timestamp", "page_id")).alias("page_id"),
+    ).join(latest, ["competition_id", "page_id"], "left_semi")
+    success = (F.col("http_status") == 200) & (F.length("html") > 0)
+    tried = _pages_at(site_pages, MATCH_PREFIX).groupBy(FX.id_from_href("url", MATCH_PREFIX).alias("match_id")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(success).alias("successes")
+    )
+    gaps = played_now.join(tried, "match_id", "left").filter(F.coalesce("successes", F.lit(0)) == 0)
+    days = gaps.groupBy("competition_id", "fetch_date").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count_if(F.col("fetches").isNull()).alias("never_tried"),
+        F.coalesce(F.sum("fetches"), F.lit(0)).alias("failed_fetches"),
+        F.array_sort(F.collect_list("match_id")).alias("match_ids"),
+    )
+    caps = competitions.groupBy("competition_id").agg(F.max("detail_cap").alias("cap"))
+    so_far = F.sum("gaps").over(Window.partitionBy("competition_id").orderBy("fetch_date"))
+    run = F.when(F.col("cap").isNull(), 1).when(F.col("cap") >= 1, F.ceil(so_far / F.col("cap")))
+    return days.join(caps, "competition_id").select(
+        "competition_id", "fetch_date", "gaps", "never_tried", "failed_fetches", "match_ids", run.cast("int").alias("last_run")
+    )

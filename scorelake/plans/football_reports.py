@@ -349,7 +349,7 @@ def shot_xg_quantiles(sh: DataFrame, accuracy: int = 10_000) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 def team_name_variants(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Team ids shown under more than one name in any successful schedule fetch."""
-    fetches = FB.ok_fetches(site_pages).filter(F.col("url").contains("/schedule/")).withColumn(
+    fetches = FB.ok_fetches(site_pages, FB.COMPETITION_PREFIX).filter(F.col("url").contains("/schedule/")).withColumn(
         "competition_id", F.lit(None).cast("long")
     )
     rows = FB.schedule_rows(fetches, site_pages, played_only=False)

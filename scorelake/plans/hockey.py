@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelake.functions import fields as FX
+from scorelake.session import work_root
 from scorelake.sources.html import html_table_scan, successful_pages
 
 HOST = "stats.example-hockey.test"
@@ -102,8 +103,7 @@ def goalie_daily_deltas(history: DataFrame) -> DataFrame:
     g = ["player", "team"]
     per_day = Window.partitionBy(*g, "created_date")
     clean = history.withColumn("__n", F.count(F.lit(1)).over(per_day))
-    bad = clean.filter(F.col("__n") > 1).select(*g).distinct()
-    ok = history.join(bad, g, "left_anti")
+    ok = clean.withColumn("__most", F.max("__n").over(Window.partitionBy(*g))).filter("__most = 1")
     w = Window.partitionBy(*g).orderBy("created_date")
 
     def delta(c: str) -> Column:
@@ -120,6 +120,43 @@ def goalie_daily_deltas(history: DataFrame) -> DataFrame:
     return out.filter(F.col("prev_date").isNotNull())
 
 
+def goalie_team_splits(history: DataFrame) -> DataFrame:
+    """Traded goalies' rows per team against their total row (team ``2TM``, ``3TM``), per goalie and date.
+
+    ``mismatches`` names the figures whose sum over the teams differs from the total. Several total
+    rows, or several rows of one team, are ``ambiguous`` and not compared; a figure with a NULL among
+    its values has no difference.
+    """
+    is_total = F.coalesce(F.col("team").rlike(r"^[0-9]+TM$"), F.lit(False))
+    figures = HISTORY_COLUMNS[HISTORY_COLUMNS.index("games_played") : HISTORY_COLUMNS.index("created_date")]
+
+    def difference(c: str) -> Column:
+        signed = F.sum(F.when(is_total, -F.col(c)).otherwise(F.col(c)))
+        return F.when(F.count(c) == F.count(F.lit(1)), signed).alias(c)
+
+    days = history.groupBy("player", "created_date").agg(
+        F.count_if(is_total).alias("totals"),
+        F.count_if(~is_total).alias("team_rows"),
+        F.max(F.col("team").isNull().cast("int")).alias("unnamed"),
+        F.array_sort(F.collect_set(F.when(~is_total, F.col("team")))).alias("teams"),
+        F.max(F.when(is_total, F.regexp_extract("team", r"^[0-9]+", 0))).try_cast("int").alias("expected"),
+        *[difference(c) for c in figures],
+    ).filter("totals > 0")
+    ambiguous = (F.col("totals") > 1) | (F.col("team_rows") > F.size("teams") + F.col("unnamed"))
+    off = [F.when(F.abs(c) >= (0.01 if c == "minutes_played" else 1), F.lit(c)) for c in figures]
+    found = F.when(ambiguous, F.array().cast("array<string>")).otherwise(F.array_sort(F.array_compact(F.array(*off))))
+    status = (
+        F.when(ambiguous, "ambiguous").when(~F.col("team_rows").eqNullSafe(F.col("expected")), "incomplete")
+        .when(F.size(found) > 0, "mismatch").otherwise("ok")
+    )
+    shown = {"games_diff": "games_played", "shots_diff": "shots", "saves_diff": "saves"}
+    return days.select(
+        "player", "created_date", "teams",
+        *[F.when(~ambiguous, F.col(c)).cast("long").alias(name) for name, c in shown.items()],
+        found.alias("mismatches"), status.alias("status"),
+    )
+
+
 def goalie_save_leaders(history: DataFrame, top: int = 10, min_games: int = 10) -> DataFrame:
     """Top goalies by save percentage on the latest snapshot date (single-team rows only)."""
     latest = history.agg(F.max("created_date").alias("__d"))
@@ -145,18 +182,17 @@ def save_goalie_snapshots(snapshots: DataFrame, root: str) -> DataFrame:
     versions already stored; nothing is overwritten. Returns ``(snapshot, page_id, version)``.
     """
     from scorelake.operators.columns import dedupe_labels
-    from scorelake.sinks.loads import all_versions
+    from scorelake.sinks.loads import stored_versions
 
     spark = snapshots.sparkSession
+    work_root(spark)
     snapshots = snapshots.persist()
     pages = snapshots.select("snapshot", "page_id").distinct()
-    names = [r["snapshot"] for r in pages.select("snapshot").distinct().collect()]
-    stored = {n: (all_versions(spark, f"{root}/snapshot={n}") or [0])[-1] for n in names}
-    offset = F.create_map(*[x for k, v in stored.items() for x in (F.lit(k), F.lit(v))]) if stored else F.create_map()
     w = Window.partitionBy("snapshot").orderBy("page_id")
-    versions = pages.withColumn(
-        "version", (F.row_number().over(w) + F.coalesce(F.try_element_at(offset, F.col("snapshot")), F.lit(0))).cast("int")
-    )
+    # checkpointed: the files written below must not change the numbers
+    versions = pages.join(stored_versions(spark, root, "snapshot"), "snapshot", "left").select(
+        "snapshot", "page_id", (F.row_number().over(w) + F.coalesce("stored", F.lit(0))).cast("int").alias("version")
+    ).checkpoint()
     rows = snapshots.join(versions, ["snapshot", "page_id"]).persist()
     for r in rows.select("labels").distinct().collect():
         labels = list(r["labels"])
@@ -171,10 +207,12 @@ def save_goalie_snapshots(snapshots: DataFrame, root: str) -> DataFrame:
 
 
 def snapshots_from_files(spark, root: str) -> DataFrame:
-    """Snapshot rows ``(snapshot, labels, cells)`` from stored snapshot files of any schema."""
+    """Snapshot rows ``(snapshot, labels, cells)`` from stored snapshot files of any schema; none without files."""
     from scorelake.sources.parquet import parquet_scan
 
     wide = parquet_scan(spark, root, {"snapshot": T.StringType()})
+    if not wide.columns:
+        return spark.createDataFrame([], "snapshot string, labels array<string>, cells array<string>")
     data_cols = [c for c in wide.columns if c not in ("snapshot", "version", "page_id", "row_idx")]
     return wide.select(
         "snapshot",

@@ -129,15 +129,12 @@ def fixture_archive_csv(
     rows = FB.schedule_rows(fetches, site_pages, played_only=False).persist()
     fx = FB.fixtures_from_rows(FB.played(rows), seasons, keep_cells=True)
     names = competitions.select("competition_id", "archive_file")
-    existing = {}
-    for name in [r["archive_file"] for r in names.select("archive_file").distinct().collect()]:
-        versions = L.all_versions(spark, f"{root}/archive_file={name}")
-        existing[name] = versions[-1] if versions else 0
-    offset = F.create_map(*[x for k, v in existing.items() for x in (F.lit(k), F.lit(v))]) if existing else F.create_map()
     run_list = fetches.select("page_id", "competition_id", "fetched_at").join(names, "competition_id")
-    run_list = ordinals_within(run_list, ["archive_file"], ["fetched_at", "page_id"], "__n").withColumn(
-        "version", (F.col("__n") + 1 + F.coalesce(F.try_element_at(offset, F.col("archive_file")), F.lit(0))).cast("int")
-    ).drop("__n")
+    run_list = ordinals_within(run_list, ["archive_file"], ["fetched_at", "page_id"], "__n")
+    # checkpointed: the files written below must not change the numbers
+    run_list = run_list.join(L.stored_versions(spark, root, "archive_file"), "archive_file", "left").withColumn(
+        "version", (F.col("__n") + 1 + F.coalesce("stored", F.lit(0))).cast("int")
+    ).drop("__n", "stored").checkpoint()
     body = _archive_header_and_cells(fx).join(run_list.select("page_id", "archive_file", "version"), "page_id")
     data_lines = body.select("archive_file", "version", F.col("fixture_idx").alias("__o"), L.csv_line(F.col("__values")).alias("value"))
     page_heads = _archive_header_and_cells(
@@ -180,7 +177,7 @@ def read_archive(spark: SparkSession, root: str, archive_file: str, version: int
 def league_load(spark: SparkSession, competitions: DataFrame, site_pages: DataFrame, root: str) -> DataFrame:
     """One run of the football load for every competition, stored under ``root``.
 
-    Loads teams, fixtures (append or slice replace by competition mode) and team scores from
+    Loads teams, fixtures and team scores (append or slice replace by competition mode) from
     each competition's latest schedule, archives the run's fixtures as CSV, then extracts the
     capped backlog of match pages missing keeper stats or shots and appends both. Returns one
     report row per stored table: rows incoming, written and stored after the run.
@@ -195,16 +192,16 @@ def league_load(spark: SparkSession, competitions: DataFrame, site_pages: DataFr
     teams = FB.teams_from_fixtures(fx, competitions)
     log("teams", L.append_new_keys(teams, f"{root}/teams", "team_id"))
 
-    append_fx = fx.join(_mode(competitions, "append"), "competition_id", "left_semi").select(*STORED_FIXTURE_COLUMNS)
-    log("fixtures", L.append_new_keys(append_fx, f"{root}/fixtures", "match_id"))
-    replace_fx = fx.join(_mode(competitions, "replace"), "competition_id", "left_semi").select(*STORED_FIXTURE_COLUMNS)
-    n_in = replace_fx.count()
-    L.replace_where(replace_fx, f"{root}/fixtures_replace", ["competition_id"], slices=_mode(competitions, "replace"))
-    cur = L.read_current(spark, f"{root}/fixtures_replace")
-    report.append(("fixtures_replace", n_in, n_in, cur.count() if cur is not None else 0))
-
-    scores = FB.scores_from_fixtures(fx).select(*FB.SCORE_COLUMNS)
-    log("scores", L.append_new_keys(scores, f"{root}/scores", ["match_id", "venue"]))
+    fetched = FB.schedule_fetches(competitions, site_pages).select("competition_id")
+    slices = _mode(competitions, "replace").join(fetched, "competition_id", "left_semi")
+    tables = [
+        ("fixtures", fx.select(*STORED_FIXTURE_COLUMNS), ["match_id"]),
+        ("scores", FB.scores_from_fixtures(fx).select(*FB.SCORE_COLUMNS, "competition_id"), ["match_id", "venue"]),
+    ]
+    for table, rows, keys in tables:
+        added = rows.join(_mode(competitions, "append"), "competition_id", "left_semi").select(*rows.columns)
+        replacing = rows.join(slices, "competition_id", "left_semi").select(*rows.columns)
+        log(table, L.append_and_replace(added, replacing, f"{root}/{table}", keys, slices))
 
     stored_k = L.read_stored(spark, f"{root}/gk_stats")
     stored_s = L.read_stored(spark, f"{root}/shots")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions import fields as FX
-from scorelake.sources.workbook import workbook_scan
+from scorelake.session import work_root
+from scorelake.sinks.loads import full_refresh, read_current
+from scorelake.sources.workbook import checked_scan
 
 ID_COLUMNS = ["name", "vorname", "team", "position", "birthday", "date"]
 N_IDS = len(ID_COLUMNS)
@@ -35,13 +37,19 @@ LEFT JOIN drive_files d ON d.file_id = w.file_id
 """
 
 
+def cells_once(workbook_files: DataFrame) -> DataFrame:
+    """Cells and errors of all workbooks, checkpointed because reports read them several times."""
+    work_root(workbook_files.sparkSession)
+    return checked_scan(workbook_files).checkpoint()
+
+
 def _cell_text() -> F.Column:
     return F.coalesce(F.col("text"), F.col("number").cast("string"))
 
 
 def measurements_from_cells(cells: DataFrame) -> DataFrame:
     """Long measurements (all positions) from workbook cells, blanks, zeros and comments dropped."""
-    labels = cells.filter(F.col("row_num") == LABEL_ROW).select("file_id", "col_num", F.col("text").alias("label"))
+    labels = cells.filter(F.col("row_num") == LABEL_ROW).select("file_id", "col_num", _cell_text().alias("label"))
     data = cells.filter(F.col("row_num") >= FIRST_DATA_ROW)
     ids = data.filter(F.col("col_num") <= N_IDS).groupBy("file_id", "row_num").agg(
         *[F.max(F.when(F.col("col_num") == i + 1, _cell_text())).alias(name) for i, name in enumerate(ID_COLUMNS)]
@@ -69,7 +77,7 @@ def measurements_from_cells(cells: DataFrame) -> DataFrame:
 
 def body_measurements_all_positions(workbook_files: DataFrame) -> DataFrame:
     """Every workbook's measurements in long form, for all playing positions."""
-    return measurements_from_cells(workbook_scan(workbook_files)).select(*MEASUREMENT_COLUMNS)
+    return measurements_from_cells(cells_once(workbook_files)).select(*MEASUREMENT_COLUMNS)
 
 
 def body_measurements(workbook_files: DataFrame) -> DataFrame:
@@ -77,9 +85,21 @@ def body_measurements(workbook_files: DataFrame) -> DataFrame:
     return body_measurements_all_positions(workbook_files).filter(F.col("position") == KEEPER_POSITION)
 
 
+def load_body_measurements(workbook_files: DataFrame, root: str) -> DataFrame:
+    """Replace the goalkeeper measurements in ``<root>/measurements``; returns the stored table.
+
+    Workbooks that can't be read are listed with the reason in ``<root>/unreadable``.
+    """
+    cells = cells_once(workbook_files)
+    full_refresh(cells.filter("error is not null").select("file_id", "error"), f"{root}/unreadable")
+    keepers = measurements_from_cells(cells).filter(F.col("position") == KEEPER_POSITION)
+    full_refresh(keepers.select(*MEASUREMENT_COLUMNS), f"{root}/measurements")
+    return read_current(cells.sparkSession, f"{root}/measurements")
+
+
 def measure_column_fill(workbook_files: DataFrame) -> DataFrame:
     """Per workbook measure column (position 7 on, ``Comment`` included): present data cells."""
-    cells = workbook_scan(workbook_files)
+    cells = cells_once(workbook_files)
     labels = cells.filter((F.col("row_num") == LABEL_ROW) & (F.col("col_num") > N_IDS)).select(
         "file_id", "col_num", _cell_text().alias("label")
     )

@@ -67,6 +67,15 @@ def all_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(m.group(1)) for m in (_VERSION_RE.match(n) for n in list_dirs(spark, root)) if m)
 
 
+def stored_versions(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """The highest version under every ``<root>/<key>=<name>/version=<n>``: ``(<key>, stored)``."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], f"{key} string, stored int")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    part = lambda i: F.regexp_extract("path", f"/{key}=([^/]*)/version=([0-9]+)/", i)
+    return files.select(part(1).alias(key), part(2).try_cast("int").alias("n")).groupBy(key).agg(F.max("n").alias("stored"))
+
+
 def version_path(root: str, n: int) -> str:
     return f"{root}/{VERSION_DIR.format(n=n)}"
 
@@ -120,6 +129,24 @@ def replace_where(new_rows: DataFrame, root: str, slice_cols: Sequence[str], sli
     return write_version(merged, root)
 
 
+def append_and_replace(
+    added: DataFrame, replacing: DataFrame, root: str, keys: Sequence[str], slices: DataFrame
+) -> dict[str, int]:
+    """Load one batch into the versioned table at ``root``: new keys are added, whole slices replaced.
+
+    ``slices`` lists the slices that ``replacing`` replaces, even where it brings no rows for them.
+    ``added`` rows whose key is stored already, or lacks a value, are left out. Both changes appear
+    together, in one new version. Returns ``incoming``, ``written`` and ``total`` row counts.
+    """
+    spark, added = added.sparkSession, added.dropna(subset=list(keys))
+    stored = read_current(spark, root)
+    kept = added.limit(0) if stored is None else stored.join(slices.distinct(), slices.columns, "left_anti")
+    new = added if stored is None else anti_join(added, stored, keys)
+    write_version(kept.unionByName(new).unionByName(replacing).select(*added.columns), root)
+    total = read_current(spark, root).count()
+    return {"incoming": added.count() + replacing.count(), "written": total - kept.count(), "total": total}
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """An append-mode table, or None when nothing was committed yet."""
     if not path_exists(spark, f"{path}/_SUCCESS"):

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorelake.sinks.loads import path_exists
+
 
 def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.fs as pafs
@@ -32,6 +34,8 @@ def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def file_schemas(spark: SparkSession, root: str) -> DataFrame:
     """``(path, schema)`` of every Parquet file under ``root``; footers are read by executors."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "path string, schema string")
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

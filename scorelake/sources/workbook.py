@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -33,7 +34,7 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 _ARROW = pa.schema(
-    [("file_id", pa.int64()), ("row_num", pa.int32()), ("col_num", pa.int32()), ("text", pa.string()), ("number", pa.float64())]
+    [("file_id", pa.int64()), ("row_num", pa.int32()), ("col_num", pa.int32()), ("text", pa.string()), ("number", pa.float64()), ("error", pa.string())]
 )
 
 
@@ -113,13 +114,13 @@ def _cells_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         out = {n: [] for n in _ARROW.names}
         for fid, content in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
-            if not content:
-                continue
+            error = None
             try:
-                cells = list(read_cells(content))
-            except (zipfile.BadZipFile, ET.ParseError, KeyError, IndexError):
-                continue
+                cells = list(read_cells(content or b""))
+            except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, RuntimeError, EOFError) as e:
+                error, cells = f"{type(e).__name__}: {e}", [(None, None, None, None)]
             for r, c, text, num in cells:
+                out["error"].append(error)
                 out["file_id"].append(fid)
                 out["row_num"].append(r)
                 out["col_num"].append(c)
@@ -129,8 +130,14 @@ def _cells_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def workbook_scan(workbooks: DataFrame) -> DataFrame:
-    """Present cells of the first sheet of every ``(file_id, content)`` workbook."""
-    return workbooks.select(F.col("file_id").cast("long"), "content").mapInArrow(_cells_batches, CELL_SCHEMA)
+    """Present cells of the first sheet of every readable ``(file_id, content)`` workbook."""
+    return checked_scan(workbooks).filter("error is null").drop("error")
+
+
+def checked_scan(workbooks: DataFrame) -> DataFrame:
+    """The cells of :func:`workbook_scan`, and one row with an ``error`` for each workbook that can't be read."""
+    schema = T.StructType([*CELL_SCHEMA.fields, T.StructField("error", T.StringType())])
+    return workbooks.select(F.col("file_id").cast("long"), "content").mapInArrow(_cells_batches, schema)
 
 
 def excel_scan(workbooks: DataFrame, header_row: int = 1) -> DataFrame:
