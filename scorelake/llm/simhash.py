@@ -79,6 +79,12 @@ def _variants(value: Column, left_out: range = range(0)) -> Column:
     return F.transform(masks, lambda mask: kept.bitwiseXOR(mask))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end ``a`` of the distinct edges has one edge, and is nobody's smaller end ``b``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 0 and up + down > 1").isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member of the component of every node in ``links`` (columns ``a``, ``b``): ``node, root``.
 
@@ -87,8 +93,7 @@ def connected(links: DataFrame) -> DataFrame:
     neighbours are never gathered: only their minimum is.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.filter("a != m").select("a", F.col("m").alias("b")))
@@ -96,10 +101,7 @@ def connected(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
         edges = stored(small.filter("a != b").distinct())
-        sums = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if sums == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = sums
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def near_classes(prints: DataFrame) -> DataFrame:
