@@ -49,7 +49,7 @@ def parse_score(score: Column | str, side: int) -> Column:
 
 def has_played_score(score: Column | str) -> Column:
     """True when the text holds a ``digits–digits`` score."""
-    return F.coalesce(_c(score).rlike(r"\d+\s*" + EN_DASH + r"\s*\d+"), F.lit(False))
+    return F.coalesce(_c(score).rlike(r"\d" + EN_DASH + r"\d"), F.lit(False))
 
 
 def shootout_counts(score: Column | str, side: int) -> Column:

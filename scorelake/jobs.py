@@ -88,7 +88,12 @@ def match_detail_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def match_page_fetch_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Missing match pages of newly taken on competitions, whose crawl has gaps."""
-    return FB.match_page_fetch_gaps(_t(spark, root, "backfill_competitions"), _t(spark, root, "backfill_pages"))
+    return FB.match_page_fetch_gaps(*_backfill(spark, root))
+
+
+def _backfill(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Newly taken on competitions and the pages fetched for them so far."""
+    return _t(spark, root, "backfill_competitions"), _t(spark, root, "backfill_pages")
 
 
 # ---- football loads ---------------------------------------------------------------------
@@ -112,6 +117,18 @@ def league_load(spark: SparkSession, root: str) -> DataFrame:
     return LL.league_load(spark, *_football(spark, root), new_run_dir(spark, "league"))
 
 
+def league_load_rerun(spark: SparkSession, root: str) -> DataFrame:
+    return LL.league_load_rerun(spark, *_backfill(spark, root), new_run_dir(spark, "league_rerun"))
+
+
+def league_scores_load(spark: SparkSession, root: str) -> DataFrame:
+    return LL.league_scores_load(spark, *_backfill(spark, root), new_run_dir(spark, "league_scores"))
+
+
+def stored_fixture_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return LL.stored_fixture_corrections(*_backfill(spark, root))
+
+
 # ---- football reports -------------------------------------------------------------------
 def _fixtures_int(spark: SparkSession, root: str) -> DataFrame:
     return FB.fixtures_internal(*_football(spark, root))
@@ -165,6 +182,10 @@ def team_poisson_strengths(spark: SparkSession, root: str) -> DataFrame:
     return FR.team_poisson_strengths(_scores(spark, root))
 
 
+def season_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return FR.season_outlook(*_backfill(spark, root))
+
+
 def keeper_substitutions(spark: SparkSession, root: str) -> DataFrame:
     return FR.keeper_substitutions(_keepers(spark, root))
 
@@ -316,6 +337,15 @@ def weekly_training_load(spark: SparkSession, root: str) -> DataFrame:
     return YR.weekly_training_load(Y.training_skills(*_drive(spark, root)))
 
 
+def youth_training_load(spark: SparkSession, root: str) -> DataFrame:
+    return Y.youth_training_load(*_drive(spark, root), new_run_dir(spark, "youth"))
+
+
+def training_attendance_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = _drive(spark, root)
+    return YR.training_attendance_conflicts(Y.skill_long(files, lines), Y.attendance(files, lines), files)
+
+
 def roster_attendance_link(spark: SparkSession, root: str) -> DataFrame:
     files, lines = _drive(spark, root)
     return YR.roster_attendance_link(Y.attendance(files, lines), Y.keeper_dimension(files, lines), files)

@@ -563,6 +563,79 @@ def team_poisson_strengths(scores: DataFrame) -> DataFrame:
     )
 
 
+#: Simulated seasons per competition: the standard error of a title chance is at most 0.0036.
+SEASONS = 20_000
+SEASONS_AT_ONCE = 1_000
+
+
+def _title_chances(teams: pd.DataFrame, matches: pd.DataFrame) -> pd.DataFrame:
+    """Share of simulated seasons that each team of one competition finishes first, ties included."""
+    ids = teams["team_id"].to_numpy()
+    home, away = (matches[side].to_numpy()[:, None] == ids for side in ("home_id", "away_id"))
+    draws, firsts = np.random.default_rng(0), np.zeros(len(ids))
+    for _ in range(SEASONS // SEASONS_AT_ONCE):
+        hg, ag = (draws.poisson(matches[mean].to_numpy(dtype=float), (SEASONS_AT_ONCE, len(matches))) for mean in ("home_mean", "away_mean"))
+        level = hg == ag
+        points = (3 * (hg > ag) + level) @ home.astype(float) + (3 * (ag > hg) + level) @ away.astype(float)
+        diff = (hg - ag) @ home.astype(float) + (ag - hg) @ away.astype(float)
+        goals = hg @ home.astype(float) + ag @ away.astype(float)
+        first = np.ones((SEASONS_AT_ONCE, len(ids)), dtype=bool)
+        for gained, column in ((points, "points"), (diff, "goal_diff"), (goals, "goals_for")):
+            final = np.where(first, gained + teams[column].to_numpy(dtype=float), -np.inf)
+            first &= final == final.max(axis=1, keepdims=True)
+        firsts += first.sum(axis=0)
+    return pd.DataFrame({"competition": teams["competition"], "team_id": ids, "title_chance": firsts / SEASONS})
+
+
+def season_outlook(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Expected final points of every team, and its chance to finish first, from the unplayed matches.
+
+    Goals of an unplayed match are independent Poisson counts with means from the fitted team strengths; a
+    missing estimate counts as 0. Title chances come from simulated seasons, one competition (the matches of
+    one schedule page) per group.
+    """
+    latest = FB.latest_per(FB.schedule_fetches(competitions, site_pages), ["competition_id"])
+    seasons, rows = FB.seasons_and_schedules(competitions, site_pages, latest, played_only=False)
+    scores = FB.scores_from_fixtures(FB.fixtures_from_rows(FB.played(rows), seasons)).filter(F.col("team_id").isNotNull())
+    # names of competitions can repeat or be missing: tables and strengths are kept apart by id
+    scores = scores.withColumn("competition", F.col("competition_id").cast("string"))
+
+    def cell(label: str) -> Column:
+        return FB.cell_at_label(F.col("labels"), F.col("cells"), label)
+
+    unplayed = rows.filter(~FX.has_played_score(cell("Score")["text"])).select(
+        F.col("competition_id").cast("string").alias("competition"),
+        *[FX.id_from_href(cell(side)["href"], FB.SQUAD_PREFIX).alias(f"{side.lower()}_id") for side in ("Home", "Away")],
+    ).dropna()
+    work_root(site_pages.sparkSession)
+    strengths = team_poisson_strengths(scores).checkpoint()
+    level = strengths.groupBy("competition").agg(F.max("mu").alias("mu"), F.max("home").alias("home"))
+    matches = unplayed.join(level, "competition", "left")
+    for side in ("home", "away"):
+        team = strengths.select("competition", F.col("team_id").alias(f"{side}_id"), F.col("attack").alias(f"{side}_attack"), F.col("defence").alias(f"{side}_defence"))
+        matches = matches.join(team, ["competition", f"{side}_id"], "left")
+    matches = matches.fillna(0.0).select(
+        "competition", "home_id", "away_id",
+        F.exp(F.col("mu") + F.col("home") + F.col("home_attack") - F.col("away_defence")).alias("home_mean"),
+        F.exp(F.col("mu") + F.col("away_attack") - F.col("home_defence")).alias("away_mean"),
+    ).checkpoint()
+
+    win, draw, loss = _outcome_probs(F.col("home_mean"), F.col("away_mean"))
+    sides = F.array(F.struct(F.col("home_id").alias("team_id"), (3 * win + draw).alias("gain")), F.struct(F.col("away_id").alias("team_id"), (3 * loss + draw).alias("gain")))
+    ahead = matches.select("competition", F.inline(sides)).groupBy("competition", "team_id").agg(
+        F.count(F.lit(1)).alias("remaining"), F.sum("gain").alias("gain")
+    )
+    table = league_standings(scores).select("competition", "team_id", "points", "goal_diff", "goals_for")
+    teams = table.join(ahead, ["competition", "team_id"], "full").fillna(0).checkpoint()
+    chances = teams.groupBy("competition").cogroup(matches.groupBy("competition")).applyInPandas(
+        _title_chances, "competition string, team_id string, title_chance double"
+    )
+    return teams.join(chances, ["competition", "team_id"]).select(
+        F.col("competition").cast("long").alias("competition_id"), "team_id", "points", "remaining",
+        (F.col("points") + F.col("gain")).alias("expected_points"), "title_chance",
+    )
+
+
 TEST_MATCH_PREFIXES = ("0", "1", "2", "3")
 
 

@@ -14,10 +14,11 @@ and restarts are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scorelake.operators.relational import ordinals_within, running_total
+from scorelake.operators.relational import dedupe_keep_first, ordinals_within, running_total
 from scorelake.plans import football as FB
 from scorelake.sinks import loads as L
 
@@ -87,6 +88,76 @@ def cup_slice_replace(spark: SparkSession, competitions: DataFrame, site_pages:
     return stored.join(comps.select("competition_id"), "competition_id", "left_semi").select(*SLICE_COLUMNS)
 
 
+#: Columns of the stored scores of all competitions.
+STORED_SCORES = (
+    "match_id string, venue string, competition_id long, team_id string, opponent string, "
+    "score int, score_opp int, notes string, inserted_timestamp timestamp"
+)
+
+
+def _run_order(fetched_at: str) -> Column:
+    """Runs follow each other by fetch time, ties by page."""
+    return F.struct(F.col(fetched_at).alias("at"), F.col("page_id").alias("page"))
+
+
+def league_scores_load(spark: SparkSession, competitions: DataFrame, site_pages: DataFrame, target: str) -> DataFrame:
+    """Both teams' rows of every match, stored at ``target`` as a replay of all schedule fetches leaves them.
+
+    Competitions in append mode keep a match as first stored. Those in replace mode hold the rows of their
+    latest run only, so corrections arrive. While a replace-mode competition holds a match, an appending run
+    finds its id stored and leaves it out.
+    """
+    runs = FB.fixtures_all_fetches(competitions, site_pages).filter(F.col("match_id").isNotNull())
+    cups = _mode(competitions, "replace")
+    fetches = FB.schedule_fetches(competitions, site_pages).join(cups, "competition_id", "left_semi")
+    order = _run_order("fetched_at")
+    until = F.lead(order).over(Window.partitionBy("competition_id").orderBy(order))
+    spans = fetches.select("competition_id", "page_id", order.alias("since"), until.alias("until"))
+    cup_rows = runs.join(spans, ["competition_id", "page_id"])
+
+    held = cup_rows.select(F.col("match_id").alias("held_id"), "since", "until")
+    leagues = runs.join(_mode(competitions, "append"), "competition_id", "left_semi").withColumn("run", _run_order("inserted_timestamp"))
+    taken = (F.col("match_id") == F.col("held_id")) & (F.col("run") > F.col("since")) & (F.col("until").isNull() | (F.col("run") < F.col("until")))
+    added = first_showings(leagues.join(held, taken, "left_anti"), None)
+
+    schema = T.StructType.fromDDL(STORED_SCORES)
+    added, replacing = (
+        L.conform_to_schema(FB.scores_from_fixtures(rows), schema, required=["match_id"])
+        for rows in (added, cup_rows.filter(F.col("until").isNull()))
+    )
+    L.append_and_replace(added, replacing, target, ["match_id"], fetches.select("competition_id"))
+    return L.read_current(spark, target)
+
+
+#: Texts of a fixture that a later schedule page can correct.
+CORRECTABLE = ["round", "wk", "day", "date", "time", "home", "xg", "score", "xg_away", "away", "notes"]
+
+
+def stored_fixture_corrections(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """Matches stored by appending loads that the competition's latest schedule changed or no longer lists.
+
+    ``status`` is ``changed``, with the names of the differing columns, or ``withdrawn``. Where a page
+    repeats a match, its first row counts.
+    """
+    leagues = competitions.join(_mode(competitions, "append"), "competition_id", "left_semi")
+    runs = FB.fixtures_all_fetches(leagues, site_pages).filter(F.col("match_id").isNotNull())
+    latest = FB.latest_per(FB.schedule_fetches(leagues, site_pages), ["competition_id"]).select("competition_id", "page_id")
+    texts = F.struct(*CORRECTABLE)
+    now = dedupe_keep_first(runs.join(latest, ["competition_id", "page_id"], "left_semi"), ["competition_id", "match_id"], ["fixture_idx"])
+    stored = dedupe_keep_first(first_showings(runs, None), ["match_id"], ["competition_id", "fixture_idx"])
+    both = stored.select("competition_id", "match_id", "inserted_timestamp", texts.alias("old")).join(
+        now.select("competition_id", "match_id", texts.alias("new")), ["competition_id", "match_id"], "left"
+    )
+    gone = F.col("new").isNull()
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(CORRECTABLE)]))
+    changed = F.when(gone, F.array().cast("array<string>")).otherwise(differing)
+    return both.withColumn("changed", changed).filter(gone | (F.size("changed") > 0)).select(
+        "competition_id", "match_id", F.when(gone, "withdrawn").otherwise("changed").alias("status"), "changed",
+        F.col("old.score").alias("stored_score"), F.col("new.score").alias("latest_score"),
+        F.col("inserted_timestamp").alias("stored_at"),
+    )
+
+
 # ----------------------------------------------------------------------------------------
 # CSV archive
 # ----------------------------------------------------------------------------------------
@@ -221,3 +292,51 @@ def league_load(spark: SparkSession, competitions: DataFrame, site_pages: DataFr
     report.append(("archive", n_files, n_files, n_files))
     fx.unpersist()
     return spark.createDataFrame(report, "table string, incoming long, written long, total long")
+
+
+def league_load_rerun(spark: SparkSession, competitions: DataFrame, site_pages: DataFrame, root: str) -> DataFrame:
+    """Run the league load twice into ``root`` and report per competition what the second run changed.
+
+    Over unchanged pages it stores no fixture, team or score anew, and takes the next matches of the
+    backlog: those that lack stored keeper rows or shots. Counts are 0 for competitions without fixtures.
+    """
+
+    def stored() -> dict[str, DataFrame]:
+        tables = {t: L.read_current(spark, f"{root}/{t}") for t in ("fixtures", "scores")}
+        return tables | {t: L.read_stored(spark, f"{root}/{t}") for t in ("teams", "gk_stats", "shots")}
+
+    league_load(spark, competitions, site_pages, root)
+    before = stored()
+    league_load(spark, competitions, site_pages, root)
+    after = stored()
+
+    fx = FB.fixtures_internal(competitions, site_pages).select("competition_id", "match_id", "fixture_idx")
+    owner = dedupe_keep_first(fx.dropna(subset=["match_id"]), ["match_id"], ["competition_id", "fixture_idx"])
+
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("competition_id").agg(F.count(F.lit(1)).alias(name))
+
+    def differing(table: str) -> DataFrame:
+        new, old = (t[table].drop("inserted_timestamp", "extra") for t in (after, before))
+        return new.subtract(old)
+
+    def backlog(tables: dict[str, DataFrame]) -> DataFrame:
+        complete = tables["gk_stats"].join(tables["shots"], "match_id", "left_semi").select("match_id").distinct()
+        return fx.join(complete, "match_id", "left_anti")
+
+    def details(table: str) -> DataFrame:
+        return after[table].select("match_id").join(before[table], "match_id", "left_anti").join(owner, "match_id")
+
+    out = competitions.select("competition_id", "detail_cap")
+    for part in (
+        count(fx, "fixtures"), count(differing("fixtures"), "new_fixtures"), count(differing("teams"), "new_teams"),
+        count(differing("scores"), "new_scores"), count(backlog(before), "backlog_before"), count(backlog(after), "backlog_after"),
+        count(details("gk_stats"), "new_keeper_rows"), count(details("shots"), "new_shot_rows"),
+    ):
+        out = out.join(part, "competition_id", "left")
+    counts = [c for c in out.columns if c not in ("competition_id", "detail_cap")]
+    taken = F.greatest(F.lit(0), F.least("backlog_before", "detail_cap")).cast("long")
+    return out.fillna(0, counts).withColumn("taken", taken).select(
+        "competition_id", "fixtures", "new_fixtures", "new_teams", "new_scores", "backlog_before", "taken", "backlog_after",
+        "new_keeper_rows", "new_shot_rows",
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions import fields as FX
 from scorelake.operators.relational import join_checked, left_self_join, union_all
+from scorelake.sinks.loads import full_refresh, read_current
 from scorelake.sources.delimited import cell_by_label, csv_sniff_scan, leading_lines, line_ordinals
 
 ROSTER_FILE = "goalkeepers.csv"
@@ -325,11 +326,30 @@ def validate_attendance_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def youth_training_load(drive_files: DataFrame, export_lines: DataFrame, root: str) -> DataFrame:
+    """Store every club's roster, training content and attendance under ``root``, each table replaced in full.
+
+    Returns the rows stored per table and file that feeds it, 0 included. Blank lines are ignored. A load that
+    fails leaves the table's last version in place.
+    """
+    lines = export_lines.filter(F.trim("line") != "")
+    tables = {
+        "goalies": ([ROSTER_FILE], keeper_dimension),
+        "trainings": ([SKILLS_FILE], training_skills),
+        "anwesenheiten": (ATTENDANCE_FILES, attendance),
+    }
+    reports = []
+    for table, (names, rows_of) in tables.items():
+        full_refresh(rows_of(drive_files, lines), f"{root}/{table}")
+        stored = read_current(drive_files.sparkSession, f"{root}/{table}").groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+        counts = current_files(drive_files, names).join(stored, "file_id", "left")
+        reports.append(counts.select(F.lit(table).alias("table_name"), "file_id", F.coalesce("n", F.lit(0)).cast("long").alias("rows")))
+    return union_all(reports)
+
+
 def load_validated_attendance(drive_files: DataFrame, export_lines: DataFrame, root: str) -> DataFrame:
     """Validate attendance lines, store good rows in ``<root>/attendance`` and bad lines with their
     reason in ``<root>/quarantine`` (both as full refreshes); returns the per-line statuses."""
-    from scorelake.sinks.loads import full_refresh
-
     files = current_files(drive_files, ATTENDANCE_FILES)
     rows = header_rows(csv_sniff_scan(lines_of(export_lines, files)))
     from scorelake.session import work_root
