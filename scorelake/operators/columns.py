@@ -1,57 +1,14 @@
-"""Projections, header repair and row filters."""
+"""Repeated labels, columns without values, and frames without rows."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_rename_drop(
-    df: DataFrame,
-    keep: Sequence[str] | None = None,
-    rename: Mapping[str, str] | None = None,
-    drop: Iterable[str] = (),
-) -> DataFrame:
-    """Choose, rename and remove columns by name."""
-    out = df.select(*[F.col(f"`{c}`") for c in keep]) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    drop = list(drop)
-    return out.drop(*drop) if drop else out
-
-
-def select_by_position(df: DataFrame, start: int | None = None, stop: int | None = None) -> DataFrame:
-    """Keep columns ``df.columns[start:stop]`` (negative bounds count from the end)."""
-    return df.select(*[F.col(f"`{c}`") for c in df.columns[start:stop]])
-
-
-def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Assign column names by position; a wrong width is an error."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
-    return df.toDF(*names)
-
-
-def normalize_header(name: str, spaces: str | None = "_", lower: bool = True, drop_chars: str = "") -> str:
-    out = name
-    if spaces is not None:
-        out = out.replace(" ", spaces)
-    if lower:
-        out = out.lower()
-    for ch in drop_chars:
-        out = out.replace(ch, "")
-    return out
-
-
-def normalize_headers(df: DataFrame, spaces: str | None = "_", lower: bool = True, drop_chars: str = "") -> DataFrame:
-    """Rewrite all column names: spaces to ``_``, lower case, and removal of characters like ``:``."""
-    return df.toDF(*[normalize_header(c, spaces, lower, drop_chars) for c in df.columns])
-
-
 def dedupe_labels(labels: Sequence[str], empty: str = "Unnamed: {i}") -> list[str]:
     """Repeated labels get ``.1``, ``.2``; an empty label becomes ``Unnamed: <position>``."""
     seen: dict[str, int] = {}
@@ -67,43 +24,6 @@ def dedupe_labels(labels: Sequence[str], empty: str = "Unnamed: {i}") -> list[st
     return out
 
 
-def flatten_header(header: Column | str, level: int = -1) -> Column:
-    """One label per column from an ``array<array<string>>`` header: the given level (default lowest)."""
-    h = F.col(header) if isinstance(header, str) else header
-    return F.element_at(h, level) if level < 0 else F.get(h, level)
-
-
-def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Map drifting names to one, case-insensitively: ``{"team": ["tm", "team"]}``.
-
-    When several aliases exist in one frame, the first non-null value wins.
-    """
-    lower = {c.lower(): c for c in df.columns}
-    out = df
-    for target, names in aliases.items():
-        present = [lower[n.lower()] for n in names if n.lower() in lower]
-        if not present:
-            out = out.withColumn(target, F.lit(None).cast("string"))
-            continue
-        value = F.coalesce(*[F.col(f"`{c}`") for c in present]) if len(present) > 1 else F.col(f"`{present[0]}`")
-        out = out.withColumn("__alias_tmp", value).drop(*present).withColumnRenamed("__alias_tmp", target)
-    return out
-
-
-def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Stamp the same values on every row."""
-    return df.withColumns({k: (v if isinstance(v, Column) else F.lit(v)) for k, v in values.items()})
-
-
-def default_column(df: DataFrame, name: str, value: object, first: bool = True) -> DataFrame:
-    """Add ``name = value`` when the column is absent (as the first column); an existing one is untouched."""
-    if name in df.columns:
-        return df
-    col = (value if isinstance(value, Column) else F.lit(value)).alias(name)
-    rest = [F.col(f"`{c}`") for c in df.columns]
-    return df.select(col, *rest) if first else df.select(*rest, col)
-
-
 def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Remove columns that hold no value at all (one aggregation pass)."""
     counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
@@ -111,44 +31,6 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
 
-def sentinels_to_null(col: Column | str, tokens: Sequence[str] = ("",)) -> Column:
-    """Blanks and repeated header text become NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isin(list(tokens)), F.lit(None)).otherwise(c)
-
-
-def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Remove rows missing any of the required values."""
-    return df.na.drop(subset=list(subset))
-
-
-def filter_compare(df: DataFrame, column: str, value: object, op: str = "==", keep_nulls: bool = False) -> DataFrame:
-    """Equality or inequality filter. ``keep_nulls`` keeps NULLs on ``!=`` (pandas semantics)."""
-    c = F.col(f"`{column}`")
-    if op == "==":
-        return df.filter(c == F.lit(value))
-    if op == "!=":
-        return df.filter(~c.eqNullSafe(F.lit(value))) if keep_nulls else df.filter(c != F.lit(value))
-    raise ValueError(op)
-
-
-def filter_not_in_list(df: DataFrame, column: str, values: Sequence[object], drop_nulls: bool = True) -> DataFrame:
-    """``column NOT IN (values)``; SQL semantics also drop NULLs."""
-    c = F.col(f"`{column}`")
-    cond = ~c.isin(list(values))
-    return df.filter(cond if drop_nulls else (cond | c.isNull()))
-
-
-def skip_leading_rows(df: DataFrame, n: int, ordinal: str = "row_idx") -> DataFrame:
-    """Remove the first ``n`` rows of each file by its ordinal (0-based ordinals)."""
-    return df.filter(F.col(ordinal) >= n)
-
-
-def empty_with_schema(spark, schema: T.StructType) -> DataFrame:
+def empty_with_schema(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame that still has every column."""
     return spark.createDataFrame([], schema)
-
-
-def safe_name(label: str) -> str:
-    """A column name usable without quoting."""
-    return re.sub(r"[^0-9A-Za-z_]", "_", label)

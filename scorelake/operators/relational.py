@@ -102,23 +102,6 @@ def first_last_non_null(df: DataFrame, group: Sequence[str], ordinal: str, colum
     return df.groupBy(*group).agg(*aggs)
 
 
-def row_count(df: DataFrame) -> int:
-    return df.count()
-
-
-def non_null_counts(df: DataFrame) -> DataFrame:
-    """One row with the number of non-NULL values of every column."""
-    return df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns])
-
-
-def min_max(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.min(column).alias("min"), F.max(column).alias("max"))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row per key by an explicit order (a ``min_by`` over a struct)."""
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -127,12 +110,6 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("__row")[c].alias(c) for c in others])
 
 
-def row_ordinal(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], name: str = "index") -> DataFrame:
-    """0-based row number within each partition by an explicit order."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
-
-
 def running_total(
     df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column | str, name: str = "running"
 ) -> DataFrame:
@@ -174,30 +151,11 @@ def ordinals_within(df: DataFrame, group: Sequence[str], order: Sequence[str], n
     return running_total(df, group, order, F.lit(1), name).withColumn(name, (F.col(name) - 1).cast("long"))
 
 
-def order_by(df: DataFrame, *cols) -> DataFrame:
-    return df.orderBy(*cols)
-
-
 def limit(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows by an explicit order (planned as a top-k, not a full sort)."""
     return df.orderBy(*order).limit(n)
 
 
-def capped_batch(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], cap: Column | int | None, position: str = "position") -> DataFrame:
-    """At most ``cap`` rows per group in order, with their 0-based position; NULL cap keeps all."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    out = df.withColumn(position, (F.row_number().over(w) - 1).cast("int"))
-    if cap is None:
-        return out
-    cap_col = cap if isinstance(cap, Column) else F.lit(cap)
-    return out.filter(cap_col.isNull() | (F.col(position) < cap_col))
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack by position, keeping duplicates."""
     return reduce(DataFrame.union, frames)
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack by name; columns missing from a frame are NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

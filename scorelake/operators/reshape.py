@@ -26,32 +26,6 @@ def unpivot(
     return out.filter(F.col(value).isNotNull()) if drop_nulls else out
 
 
-def unpivot_cells(
-    df: DataFrame,
-    labels: Column | str,
-    cells: Column | str,
-    first: int,
-    names: Sequence[str] = ("measure_pos", "variable", "value"),
-) -> DataFrame:
-    """Unpivot array-shaped rows: one row per position ``>= first`` of ``cells`` with its label.
-
-    Works when every file or page has its own set of labels (headers carried as data).
-    Positions are 0-based and kept, so a row can be traced back to its source column.
-    """
-    lab = F.col(labels) if isinstance(labels, str) else labels
-    cel = F.col(cells) if isinstance(cells, str) else cells
-    zipped = F.arrays_zip(F.slice(lab, first + 1, F.greatest(F.size(lab), F.size(cel))).alias("l"),
-                          F.slice(cel, first + 1, F.greatest(F.size(lab), F.size(cel))).alias("v"))
-    pos, var, val = names
-    return (
-        df.select("*", F.posexplode(zipped).alias("__p", "__z"))
-        .withColumn(pos, F.col("__p") + F.lit(first))
-        .withColumn(var, F.col("__z.l"))
-        .withColumn(val, F.col("__z.v"))
-        .drop("__p", "__z")
-    )
-
-
 def unpivot_two_level(
     df: DataFrame, level1: Column | str, level2: Column | str, cells: Column | str, first: int
 ) -> DataFrame:
@@ -73,16 +47,6 @@ def unpivot_two_level(
     )
 
 
-def explode_columns(df: DataFrame, columns: Sequence[str], ordinal: str = "pos") -> DataFrame:
-    """Expand equal-length array columns in step, one row per position."""
-    zipped = F.arrays_zip(*[F.col(f"`{c}`").alias(c) for c in columns])
-    keep = [F.col(f"`{c}`") for c in df.columns if c not in columns]
-    return df.select(*keep, F.posexplode(zipped).alias(ordinal, "__z")).select(
-        *[F.col(f"`{c}`") for c in df.columns if c not in columns], ordinal,
-        *[F.col("__z")[c].alias(c) for c in columns],
-    )
-
-
 def mirror_rows(df: DataFrame, sides: Sequence[tuple[str, dict[str, Column]]], tag: str = "venue") -> DataFrame:
     """One row per side, each side given as ``(tag value, {output column: expression})``.
 

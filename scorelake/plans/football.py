@@ -173,7 +173,7 @@ def seasons_and_schedules(
     work_root(site_pages.sparkSession)
     rows = rows.checkpoint()
     seasons = _seasons_from_rows(rows.filter(F.col("kind") == "history"))
-    labelled = rows.filter(F.col("kind") == "schedule").withColumn("labels", mangle_labels(F.element_at("header", -1)))
+    labelled = rows.filter(F.col("kind") == "schedule").withColumn("labels", mangle_labels(F.try_element_at("header", F.lit(-1))))
     labelled = labelled.select("page_id", "competition_id", "fetched_at", "row_idx", "labels", "cells")
     return seasons, (played(labelled) if played_only else labelled)
 
@@ -215,14 +215,16 @@ def schedule_rows(schedules: DataFrame, site_pages: DataFrame, played_only: bool
     """Body rows of table 0 of the given schedule fetches, with labelled cells.
 
     ``schedules`` has ``(page_id, competition_id, fetched_at)``. The output keeps
-    ``page_id, competition_id, fetched_at, row_idx, labels, cells``.
+    ``page_id, competition_id, fetched_at, row_idx, labels, cells``. Without ``played_only``, a table
+    that has only a header gives one row without cells.
     """
     rows = html_link_scan(
         with_html(site_pages, schedules.select("page_id", "competition_id", "fetched_at"), COMPETITION_PREFIX),
         keep=lambda i, n: i == 0,
         carry=["competition_id", "fetched_at"],
+        bare_tables=not played_only,
     ).filter(F.col("table_idx") == 0)
-    rows = rows.withColumn("labels", mangle_labels(F.element_at("header", -1)))
+    rows = rows.withColumn("labels", mangle_labels(F.try_element_at("header", F.lit(-1))))
     rows = rows.select("page_id", "competition_id", "fetched_at", "row_idx", "labels", "cells")
     return played(rows) if played_only else rows
 
@@ -395,7 +397,7 @@ def match_tables(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
     computed in one window over the page.
     """
     carry = ["match_id", "home_id", "away_id", "competition", "season"]
-    rows = html_link_scan(with_html(site_pages, chosen.select("page_id", *carry), MATCH_PREFIX), keep=_keep_match_tables, carry=carry)
+    rows = html_link_scan(with_html(site_pages, chosen.select("page_id", *carry), MATCH_PREFIX), keep=_keep_match_tables, carry=carry, bare_tables=True)
     page = Window.partitionBy("page_id")
 
     def first_player(table: int) -> Column:
@@ -403,13 +405,15 @@ def match_tables(site_pages: DataFrame, chosen: DataFrame) -> DataFrame:
         return F.max(F.when(first, F.get("cells", 0)["text"])).over(page)
 
     def width(back: int) -> Column:
-        return F.max(F.when(F.col("table_idx") == F.col("n_tables") - back, F.size("cells"))).over(page)
+        cells = F.when(F.col("cells").isNull(), F.size(F.try_element_at("header", F.lit(-1)))).otherwise(F.size("cells"))
+        return F.max(F.when(F.col("table_idx") == F.col("n_tables") - back, cells)).over(page)
 
     return (
         rows.withColumn("home_keeper", first_player(HOME_KEEPER_TABLE))
         .withColumn("away_keeper", first_player(AWAY_KEEPER_TABLE))
         .withColumn("w3", width(3))
         .withColumn("w2", width(2))
+        .filter(F.col("cells").isNotNull())
     )
 
 

@@ -48,7 +48,7 @@ def goalie_snapshot(site_pages: DataFrame) -> DataFrame:
     """One row per body row of table 0 of every goalie page fetch, named by league and date."""
     pages = goalie_pages(site_pages).select("page_id", "html", "url", "fetched_at")
     rows = html_table_scan(pages, keep=lambda i, n: i == 0, carry=["url", "fetched_at"]).filter(F.col("table_idx") == 0)
-    labels = F.element_at("header", -1)
+    labels = F.try_element_at("header", F.lit(-1))
     n_keep = F.greatest(F.size(labels) - DROP_LAST, F.lit(0))
     league = F.regexp_extract("url", r"/L(\d+)_", 1)
     snapshot = F.concat(F.lit("L"), league, F.lit("_goalie_stats_"), F.date_format("fetched_at", "yyyy-MM-dd"))

@@ -71,13 +71,6 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = True
     return spark.read.option("sep", sep).option("header", str(header).lower()).option("mode", "PERMISSIVE").csv(path)
 
 
-def header_and_rows(cells: DataFrame, header_line: int = 1) -> DataFrame:
-    """Attach each file's header cells (line ``header_line``) to its later lines as ``header``."""
-    header = cells.filter(F.col("line_no") == header_line).select("file_id", F.col("cells").alias("header"))
-    data = cells.filter(F.col("line_no") > header_line)
-    return join_checked(data, header, "file_id", "inner")
-
-
 def cell_by_label(header: Column, cells: Column, label: str) -> Column:
     """Cell under the first header label equal to ``label``; NULL when absent."""
     pos = F.array_position(header, label).cast("int")

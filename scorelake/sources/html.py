@@ -333,13 +333,26 @@ def parse_tables(
     return result
 
 
+#: Table rows gathered before they are handed on; a page's last table may exceed it.
+ROWS_AT_ONCE = 4096
+
+
 def _extract_batches(
     batches: Iterator[pa.RecordBatch],
     keep: Callable[[int, int], bool] | None,
     carry: list[str],
     out_schema: pa.Schema,
+    bare_tables: bool,
 ) -> Iterator[pa.RecordBatch]:
     base = _ARROW_SCHEMA.names
+
+    def packed(batch: pa.RecordBatch, out: dict[str, list], source_rows: list[int]) -> pa.RecordBatch:
+        arrays = [pa.array(out[name], type=_ARROW_SCHEMA.field(name).type) for name in base]
+        if carry:
+            taken = batch.select(carry).take(pa.array(source_rows, type=pa.int64()))
+            arrays += [taken.column(c) for c in carry]
+        return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
@@ -352,19 +365,18 @@ def _extract_batches(
                 if table is None:
                     continue
                 header, body = table
-                for r_idx, row in enumerate(body):
+                for r_idx, row in enumerate(body or [None] * bare_tables):
                     out["page_id"].append(pid)
                     out["table_idx"].append(t_idx)
                     out["n_tables"].append(n)
                     out["row_idx"].append(r_idx)
                     out["header"].append(header)
-                    out["cells"].append([{"text": t, "href": h} for t, h in row])
+                    out["cells"].append(None if row is None else [{"text": t, "href": h} for t, h in row])
                     source_rows.append(i)
-        arrays = [pa.array(out[name], type=_ARROW_SCHEMA.field(name).type) for name in base]
-        if carry:
-            taken = batch.select(carry).take(pa.array(source_rows, type=pa.int64()))
-            arrays += [taken.column(c) for c in carry]
-        yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+                if len(source_rows) >= ROWS_AT_ONCE:
+                    yield packed(batch, out, source_rows)
+                    out, source_rows = {name: [] for name in base}, []
+        yield packed(batch, out, source_rows)
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
@@ -378,11 +390,13 @@ def html_link_scan(
     pages: DataFrame,
     keep: Callable[[int, int], bool] | None = None,
     carry: list[str] | None = None,
+    bare_tables: bool = False,
 ) -> DataFrame:
     """Rows of every visible table of ``pages(page_id, html)`` with ``cells`` as ``(text, href)``.
 
     ``keep(table_idx, n_tables)`` optionally limits the emitted tables (positions still count
     all visible tables), so callers that need a few tables per page do not ship the rest.
+    With ``bare_tables``, a table that has only a header gives one row without ``cells``.
     ``carry`` names page columns repeated onto every output row (e.g. ``fetched_at``).
     Filter ``pages`` before calling: no predicate passes through the Python step.
     """
@@ -392,7 +406,7 @@ def html_link_scan(
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(schema)
-    return src.mapInArrow(lambda it: _extract_batches(it, keep, carry, arrow_schema), schema)
+    return src.mapInArrow(lambda it: _extract_batches(it, keep, carry, arrow_schema, bare_tables), schema)
 
 
 def html_table_scan(
@@ -400,10 +414,3 @@ def html_table_scan(
 ) -> DataFrame:
     """Same rows as :func:`html_link_scan` with ``cells`` as plain texts."""
     return html_link_scan(pages, keep, carry).withColumn("cells", F.transform("cells", lambda c: c["text"]))
-
-
-def html_table_pick(scan: DataFrame, position: int) -> DataFrame:
-    """Keep one table per page by position; negative positions count from the end (-1 is last)."""
-    if position >= 0:
-        return scan.filter(F.col("table_idx") == position)
-    return scan.filter(F.col("table_idx") == F.col("n_tables") + position)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from scorelake.plans import football as FB
 from scorelake.sources.html import html_link_scan, html_table_scan, parse_tables
 
 
@@ -99,3 +100,30 @@ def test_keep_limits_tables_but_not_positions(spark):
     pages = spark.createDataFrame([(1, "".join(f"<table><tr><td>t{i}</td></tr></table>" for i in range(5)))], "page_id long, html string")
     got = [tuple(r) for r in html_table_scan(pages, keep=lambda i, n: i >= n - 2).select("table_idx", "cells").orderBy("table_idx").collect()]
     assert got == [(3, ["t3"]), (4, ["t4"])]
+
+
+def test_tables_with_only_a_header(spark):
+    page = "<table><tr><th>A</th><th>B</th></tr></table><table><tr><td>1</td></tr></table>"
+    pages = spark.createDataFrame([(1, page)], "page_id long, html string")
+    assert [r.table_idx for r in html_link_scan(pages).collect()] == [1]
+    bare = html_link_scan(pages, bare_tables=True).filter("table_idx = 0").first()
+    assert (bare.row_idx, bare.header, bare.cells) == (0, [["A", "B"]], None)
+
+
+def test_long_tables_keep_all_rows(spark):
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(5000))
+    pages = spark.createDataFrame([(i, f"<table>{rows}</table><table><tr><td>end</td></tr></table>") for i in (1, 2)], "page_id long, html string")
+    got = html_table_scan(pages.withColumn("tag", F.col("page_id") * 10), carry=["tag"]).groupBy("page_id", "tag").agg(F.count_distinct("table_idx", "row_idx").alias("n")).collect()
+    assert {tuple(r) for r in got} == {(1, 10, 5001), (2, 20, 5001)}
+
+
+def test_shot_table_without_shots_still_counts(spark):
+    # a made-up match page: the third-last table has 13 columns but no rows, the second-last has 13 with a row
+    cells = lambda tag: "<tr>" + "".join(f"<{tag}>{i}</{tag}>" for i in range(13)) + "</tr>"
+    page = f"<table>{cells('th')}</table><table>{cells('td')}</table><table><tr><td>x</td></tr></table>"
+    url = FB.MATCH_PREFIX + "m1/report"
+    pages = spark.createDataFrame([(1, url, page)], "page_id long, url string, html string")
+    chosen = spark.createDataFrame([(1, "m1", "h", "a", "c", "s")], "page_id long, match_id string, home_id string, away_id string, competition string, season string")
+    tables = FB.match_tables(pages, chosen)
+    assert {(r.w3, r.w2) for r in tables.collect()} == {(13, 13)}
+    assert FB.shot_rows(tables).count() == 0
