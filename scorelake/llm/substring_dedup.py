@@ -194,7 +194,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW, part: int = PAR
                 w = Windows(texts, window, part)
                 chosen = np.flatnonzero(_may_repeat(w, bits))
                 text = w.text[chosen]
-                found.append((*w.identities(chosen), ids[at + text], digests[at + text], w.word[chosen] - w.first[text]))
+                if len(chosen):
+                    found.append((*w.identities(chosen), ids[at + text], digests[at + text], w.word[chosen] - w.first[text]))
                 at += len(texts)
                 size += len(chosen)
                 if size >= together:

@@ -38,3 +38,24 @@ def test_cuts_match_dictionary(spark, together):
 
 def test_empty_table(spark):
     assert S.cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def unique(n):
+    return " ".join(f"w{n}_{k}" for k in range(15))
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [[unique(0), unique(1)]],
+        [["one two", "one two", "", None]],
+        [[unique(0), unique(0)], [unique(1), None]],
+        [[unique(0)] * 256 + [unique(1), "one two"]],  # the last texts come in a batch of their own, after others were sent
+    ],
+    ids=["unique", "short", "one partition", "last batch"],
+)
+def test_texts_without_repeated_windows(spark, parts):
+    rows = list(enumerate(text for part in parts for text in part))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(parts, len(parts)).flatMap(lambda part: part).zipWithIndex().map(lambda r: (r[1], r[0])), "doc_id long, text string")
+    out = S.cut_repeated_passages(docs, cells=1 << 16, together=40).orderBy("doc_id").collect()
+    assert [(r["n_words"], r["n_removed"], r["kept"]) for r in out] == expected(rows, S.WINDOW)
