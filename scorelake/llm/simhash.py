@@ -3,7 +3,8 @@
 Two fingerprints within two bits have a common neighbour within one bit of each. So every fingerprint
 emits its 65 variants with at most one bit changed, and those that emit the same variant are near. For
 three bits, half the radius is one and a half: the odd bit is absorbed by leaving out a block of bits, one
-of three in turn, from the variants, and the pairs that meet there are verified.
+of three in turn, from the variants. Those that meet there may be near. To tell, some of them emit variants
+with two changed bits, which the others reach with one. Fingerprints are never compared in pairs.
 """
 
 from __future__ import annotations
@@ -79,6 +80,12 @@ def _variants(value: Column, left_out: range = range(0)) -> Column:
     return F.transform(masks, lambda mask: kept.bitwiseXOR(mask))
 
 
+def _two_changed(value: Column) -> Column:
+    """The value with each two bits of the same half changed. Of any three bits, two are in the same half."""
+    masks = F.array(*[_as_long(1 << a | 1 << b) for b in range(BITS) for a in range(b // (BITS // 2) * (BITS // 2), b)])
+    return F.transform(masks, lambda mask: value.bitwiseXOR(mask))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every larger end ``a`` of the distinct edges has one edge, and is nobody's smaller end ``b``."""
     ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
@@ -122,11 +129,14 @@ def near_classes(prints: DataFrame) -> DataFrame:
     emitted = prints.select("f", F.explode(keys).alias("v"))
     shared = emitted.withColumn("low", F.min("f").over(met)).withColumn("high", F.max("f").over(met)).filter("low != high").select("f", "v")
     shared = stored(shared.join(classes, "f"))
-    mixed = shared.groupBy("v").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low != high").select("v")
-    meeting = stored(shared.join(mixed, "v"))
-    one, other = (meeting.select("v", F.col("f").alias(f"f{i}"), F.col("c").alias(f"c{i}")) for i in (1, 2))
-    near = F.bit_count(F.col("f1").bitwiseXOR(F.col("f2"))) <= 3
-    three = connected(one.join(other, "v").filter("c1 < c2").filter(near).select(F.col("c1").alias("a"), F.col("c2").alias("b")))
+    sizes = shared.groupBy("v", "c").count().groupBy("v")
+    mixed = sizes.agg(F.max(F.struct("count", "c")).alias("most"), F.count("*").alias("classes")).filter("classes > 1")
+    # of two classes that meet, one at least is not the largest there: it emits the many variants
+    meeting = stored(shared.join(mixed, "v").groupBy("f", "c").agg(F.max(F.col("c") != F.col("most.c")).alias("smaller")))
+    # all that emit a variant with at most one changed bit are within two bits, so of one class
+    around = meeting.select("c", F.explode(_variants(F.col("f"))).alias("v")).groupBy("v").agg(F.min("c").alias("b"))
+    beyond = meeting.filter("smaller").select(F.col("c").alias("a"), F.explode(_two_changed(F.col("f"))).alias("v"))
+    three = connected(beyond.join(around, "v").select("a", "b"))
     return classes.join(three, classes["c"] == three["node"], "left").select("f", F.coalesce("root", "c").alias("class"))
 
 

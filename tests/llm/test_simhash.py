@@ -6,6 +6,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from scorelake.llm import simhash as S
 
@@ -54,6 +55,25 @@ def test_components_match_all_pairs(spark, seed):
     assert [r["near"]["fingerprint"] for r in out] == [f"{f:016x}" for _, f in prints]
 
 
+def test_large_family_is_not_compared_in_pairs(spark, monkeypatch):
+    base = random.Random(3).getrandbits(63)
+    family = [base ^ n for n in range(512)]
+    near, far = base ^ 0b111 << 12, base ^ 0b1111 << 16
+    kind, pairs = type(spark.range(0)), []
+    join = kind.join
+
+    def counted(self, other, on=None, how=None):
+        if isinstance(on, str):
+            sizes = [df.groupBy(on).agg(F.count("*").alias(n)) for df, n in ((self, "left"), (other, "right"))]
+            pairs.append(join(*sizes, on).agg(F.sum(F.col("left") * F.col("right"))).first()[0] or 0)
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(kind, "join", counted)
+    out = S.near_classes(spark.createDataFrame([(f,) for f in [*family, near, far]], "f long")).collect()
+    assert {r["f"]: r["class"] for r in out} == dict.fromkeys([*family, near], min(*family, near)) | {far: far}
+    assert max(pairs) < 200 * len(out)
+
+
 def test_one_document_of_each_component_stays(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [(5, base), (3, base + " end"), (9, "something else entirely, really"), (None, None), (None, ""), (7, "only"), (7, "only"), (1, " ")]
