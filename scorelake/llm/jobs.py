@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count, whitening
+from scorelake.llm import collocations, decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count, whitening
 from scorelake.llm.common import read_table, stored
 from scorelake.session import new_run_dir
 
@@ -105,3 +105,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(F.array(*[F.lit(s) for s in shares]).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(model.identity_error if model else 0.0).alias("identity_error"),
     )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two and three words."""
+    found, words = collocations.count_phrases(read_table(spark, folder, "documents"))
+    return collocations.rank_collocations(found, words)
