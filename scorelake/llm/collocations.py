@@ -5,14 +5,15 @@ from the first shard on. A longer phrase joins in at the next shard once both ph
 last and all but its first word, have been seen often enough, and is counted until it has met every shard once.
 So lengths are counted side by side, and phrases with a rare part are never counted at all.
 
-What joins in when is kept in an array of fixed size: for each hash cell, the step from which phrases made
-of that cell's phrases count. Two phrases in one cell can only add phrases to count, so counts stay exact.
+These counts are kept by hash, a few bytes for each phrase. What joins in when stands in an array of fixed size:
+for each hash cell, the step from which phrases made of that cell's phrases count. Phrases that share a hash or
+a cell can only seem more frequent than they are, so none is missed. A last scan counts those found by their text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,11 @@ NEVER = 255
 SPACE, CUT = 32, 10
 #: Each byte of a text as a lower-case letter, as a space between words, or as a cut between pieces.
 BYTES = bytes(c + 32 if 65 <= c <= 90 else SPACE if c == 9 else CUT if c in b".,;:!?\n\v\f\r" else c for c in range(256))
-COUNTED = "lang string, phrase binary, words int, cell long, found long"
+#: Bits of a phrase's hash that are kept, and of its range, which one task adds up.
+KEY_BITS, RANGE_BITS = 40, 10
+RANGES = 1 << RANGE_BITS
+#: Keys that a task gathers before it passes them on.
+KEYS = 4_000_000
 
 
 def _numbered(keys: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -67,33 +72,37 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return h ^ (h >> np.uint64(30))
 
 
-def count_active(langs: list[str], texts: list[bytes], steps: np.ndarray, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """The phrases that count in this step, with their language, number of words, hash cell and occurrences."""
-    names, lang_of = np.unique(np.array(langs, dtype=object), return_inverse=True)
+def _at(steps: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """What the array, which has a power of two of cells, holds for each key."""
+    return steps[keys >> KEY_BITS - len(steps).bit_length() + 1]
+
+
+class Level(NamedTuple):
+    """The distinct phrases of one length in some texts: their languages, words, hashes, and how often each occurs."""
+
+    lang: np.ndarray
+    members: np.ndarray
+    keys: np.ndarray
+    since: np.ndarray
+    found: np.ndarray
+
+
+def _levels(langs: np.ndarray, lang_of: np.ndarray, texts: list[bytes], steps: np.ndarray, step: int, longest: int) -> Iterator[tuple[pa.Array, Level]]:
+    """The phrases of each length in turn whose parts had been seen often enough by ``step``."""
     ids, text, piece, vocabulary, hashes = _words(texts)
     if not len(ids):
         return
-    ids, keys = _numbered(pa.array(lang_of[text] * len(vocabulary) + ids))
-    keys = keys.to_numpy()
-    lang, members = keys // len(vocabulary), (keys % len(vocabulary))[:, None]
-    names_hash = np.array([xxh64(np.frombuffer(n.encode() + bytes(8), dtype=np.uint8), np.array([0]), np.array([len(n.encode())]))[0] for n in names], dtype=np.uint64)
-    hashes = _mixed(names_hash[lang], hashes[members[:, 0]])
-    since = np.zeros(len(members), dtype=np.int64)  # the step from which each distinct phrase counts
+    ids, pairs = _numbered(pa.array(lang_of[text] * len(vocabulary) + ids))
+    lang, word = np.divmod(pairs.to_numpy(), len(vocabulary))
+    names = [n.encode() for n in langs]
+    starts = np.cumsum([0, *map(len, names)])
+    of_names = xxh64(np.frombuffer(b"".join(names) + bytes(8), dtype=np.uint8), starts[:-1], np.diff(starts))
+    members, hashes, since = word[:, None], _mixed(of_names[lang], hashes[word]), np.zeros(len(word), dtype=np.int64)
     at = np.arange(len(ids))  # the places where phrases of this length start
     for length in range(1, longest + 1):
-        cells = (hashes % np.uint64(len(steps))).astype(np.int64)
-        counted = np.flatnonzero(step < since + shards)
-        if len(counted):
-            found = np.bincount(ids, minlength=len(members))[counted]
-            words = [vocabulary.take(pa.array(column)) for column in members[counted].T]
-            phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if length > 1 else words[0]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[lang[counted]], pa.string()), phrase.cast(pa.binary()), pa.array(np.full(len(counted), length, dtype=np.int32)), pa.array(cells[counted]), pa.array(found)],
-                ["lang", "phrase", "words", "cell", "found"],
-            )
-        if length == longest:
-            return
-        ready = steps[cells].astype(np.int64)  # the step from which longer phrases may use each of these
+        keys = (hashes >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+        yield vocabulary, Level(lang, members, keys, since, np.bincount(ids, minlength=len(members)))
+        ready = _at(steps, keys).astype(np.int64)  # the step from which longer phrases may use each of these
         usable = ready[ids] <= step
         pair = usable[:-1] & usable[1:] & (at[1:] == at[:-1] + 1)
         if length == 1:
@@ -102,71 +111,138 @@ def count_active(langs: list[str], texts: list[bytes], steps: np.ndarray, step:
         if not len(first):
             return
         at, size = at[first], len(members)
-        ids, keys = _numbered(pa.array(ids[first] * size + ids[first + 1]))
-        a, b = np.divmod(keys.to_numpy(), size)
+        ids, pairs = _numbered(pa.array(ids[first] * size + ids[first + 1]))
+        a, b = np.divmod(pairs.to_numpy(), size)
         lang, since = lang[a], np.maximum(ready[a], ready[b])
         members, hashes = np.hstack((members[a], members[b][:, -1:])), _mixed(hashes[a], hashes[b])
 
 
-def _counted(texts: DataFrame, steps: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
+def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Texts in groups that are counted together, with the distinct languages and that of each text."""
+    langs, held, size = [], [], 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            langs.append(lang)
+            held.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield *np.unique(np.array(langs, dtype=object), return_inverse=True), held
+                langs, held, size = [], [], 0
+    if held:
+        yield *np.unique(np.array(langs, dtype=object), return_inverse=True), held
+
+
+# ---- which phrases may be frequent ---------------------------------------------------------
+def _summed(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, dtype=np.int64)
+    return keys[first], np.add.reduceat(found[order], first) if len(keys) else found
+
+
+def _squeezed(keys: np.ndarray, found: np.ndarray) -> bytes:
+    """Sorted keys of one range and their counts in a few bytes each: gaps and counts, byte by byte."""
+    rows = np.stack((np.diff(keys, prepend=0), found)).astype("<u4")
+    return pa.compress(rows.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    raw = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    gaps, found = np.ascontiguousarray(raw.reshape(2, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+    return np.cumsum(gaps), found
+
+
+def _count_step(texts: DataFrame, steps: np.ndarray, step: int, shards: int, longest: int, least: int) -> DataFrame:
+    """Hash keys of all phrases that count in this step, a row for each range of keys: ``range, size, counts``."""
+    shared = texts.sparkSession.sparkContext.broadcast(steps)
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, found = _summed(*(np.concatenate(column) for column in zip(*held, strict=True)))
+        bounds = np.searchsorted(keys, np.arange(RANGES + 1) << KEY_BITS - RANGE_BITS)
+        rows = [(r, b - a, _squeezed(keys[a:b] - (r << KEY_BITS - RANGE_BITS), np.minimum(found[a:b], least))) for r, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False)) if a < b]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)], ["range", "size", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for langs, lang_of, group in _text_groups(batches):
+            for _, level in _levels(langs, lang_of, group, shared.value, step, longest):
+                counts = (step < level.since + shards) & (_at(shared.value, level.keys) == NEVER)
+                held.append((level.keys[counts], level.found[counts]))
+                size += len(held[-1][0])
+            if size >= KEYS:
+                yield from packed(held)
+                held, size = [], 0
+        if size:
+            yield from packed(held)
+
+    return texts.select("lang", "text").mapInArrow(run, "range int, size long, counts binary")
+
+
+def _cells_reached(counts: DataFrame, least: int, cell_bits: int) -> np.ndarray:
+    """The hash cells with a key that was found ``least`` times or more, as one flag per cell."""
+
+    def run(group: pa.Table) -> pa.Table:
+        parts = [_unsqueezed(data.as_py(), size.as_py()) for data, size in zip(group["counts"], group["size"], strict=True)]
+        keys, found = _summed(*(np.concatenate(column) for column in zip(*parts, strict=True)))
+        flags = np.zeros(1 << cell_bits - RANGE_BITS, dtype=bool)
+        flags[keys[found >= least] >> KEY_BITS - cell_bits] = True
+        return pa.table({"range": pa.array([group["range"][0].as_py()], pa.int32()), "flags": [np.packbits(flags).tobytes()]})
+
+    out = np.zeros((RANGES, 1 << cell_bits - RANGE_BITS), dtype=bool)
+    for number, flags in counts.groupBy("range").applyInArrow(run, "range int, flags binary").collect():  # two kilobytes a range
+        out[number] = np.unpackbits(np.frombuffer(flags, dtype=np.uint8), count=out.shape[1])
+    return out.ravel()
+
+
+# ---- exact counts --------------------------------------------------------------------------
+def _count_exactly(texts: DataFrame, steps: np.ndarray, longest: int) -> DataFrame:
+    """Occurrences of every phrase in a cell that was reached; those of all words stand at the phrase of no words."""
     shared = texts.sparkSession.sparkContext.broadcast(steps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, held, size = [], [], 0
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                langs.append(lang)
-                held.append(text)
-                size += len(text)
-                if size >= TOGETHER:
-                    yield from count_active(langs, held, shared.value, step, shards, longest)
-                    langs, held, size = [], [], 0
-        if held:
-            yield from count_active(langs, held, shared.value, step, shards, longest)
-
-    rows = texts.select("lang", "text").mapInArrow(run, COUNTED)
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("found").alias("found"), F.first("cell").alias("cell"))
-
-
-def _cells_reached(counts: DataFrame, least: int, size: int) -> np.ndarray:
-    """The hash cells of phrases found ``least`` times or more, as one flag per cell."""
-    often = counts.groupBy("lang", "phrase").agg(F.sum("found").alias("found"), F.first("cell").alias("cell")).filter(F.col("found") >= least)
-    place = F.col("cell") + 1  # the bitmap functions count from one
-    bits = often.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros(size, dtype=bool)
-    for bucket, found in bits.collect():  # at most one short row for every 32,768 cells
-        own = np.unpackbits(np.frombuffer(found, dtype=np.uint8), bitorder="little").astype(bool)
-        out[(bucket - 1) * len(own) : bucket * len(own)] = own[: size - (bucket - 1) * len(own)]
-    return out
-
-
-def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 3, cells: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+        for langs, lang_of, group in _text_groups(batches):
+            for vocabulary, level in _levels(langs, lang_of, group, shared.value, NEVER - 1, longest):
+                length = level.members.shape[1]
+                chosen = np.flatnonzero(_at(shared.value, level.keys) != NEVER)
+                words = [vocabulary.take(pa.array(column)) for column in level.members[chosen].T]
+                phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if length > 1 else words[0]
+                yield _rows(langs[level.lang[chosen]], phrases, length, level.found[chosen])
+                if length == 1:
+                    yield _rows(langs, pa.array([b""] * len(langs)), 0, np.bincount(level.lang, level.found, len(langs)).astype(np.int64))
+
+    return texts.select("lang", "text").mapInArrow(run, "lang string, phrase binary, words int, found long")
+
+
+def _rows(langs: np.ndarray, phrases: pa.Array, length: int, found: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(langs, pa.string()), phrases.cast(pa.binary()), pa.array(np.full(len(langs), length, dtype=np.int32)), pa.array(found)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "found"])
+
+
+def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 2, cell_bits: int = 24) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times or more in a language, and the words in all.
 
     Returns ``lang, phrase, words, found`` and ``lang, n``. A-Z count as a-z; null texts are empty, and a null
     language is ``und``. Words lie between spaces and tabs; phrases do not reach over ``.,;:!?`` or line breaks.
-    ``cells`` bounds the memory: with more frequent phrases than cells, more rare ones are counted in vain.
+    There are ``2 ** cell_bits`` cells; once most are taken, more rare phrases are counted by text as well.
     """
     if longest * shards >= NEVER:
         raise ValueError("too many steps")
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrase-shards")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("length(text) > 0")
-    texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(folder)
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(folder)
+    texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts")
+    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/texts")
 
-    steps, counts = np.full(cells, NEVER, dtype=np.uint8), []
-    step, joined = 0, 0
+    steps, step, joined = np.full(1 << cell_bits, NEVER, dtype=np.uint8), 0, 0
     while step < joined + shards:  # until the phrases that joined in last have met every shard
-        counts.append(stored(_counted(texts.filter(F.col("shard") == step % shards), steps, step, shards, longest)))
+        _count_step(texts.filter(F.col("shard") == step % shards), steps, step, shards, longest, least).write.parquet(f"{folder}/step={step}")
+        last = range(max(0, step - shards + 1), step + 1)  # a phrase counts in so many steps
+        reached = _cells_reached(spark.read.parquet(*[f"{folder}/step={n}" for n in last]), least, cell_bits) & (steps == NEVER)
         step += 1
-        growing = F.col("words").between((step - 1) // shards + 1, longest - 1)  # shorter phrases have met all shards
-        if (step - 1) // shards + 1 < longest:
-            new = _cells_reached(reduce(DataFrame.union, counts).filter(growing), least, cells) & (steps == NEVER)
-            if new.any():
-                steps[new], joined = step, step
-    total = reduce(DataFrame.union, counts).groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("found").alias("found"))
-    words = reduce(DataFrame.union, counts).filter("words = 1").groupBy("lang").agg(F.sum("found").alias("n"))
-    return stored(total.filter(F.col("found") >= least)), words
+        if reached.any():
+            steps[reached], joined = step, step
+    found = stored(_count_exactly(texts, steps, longest).groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("found").alias("found")))
+    return found.filter((F.col("words") > 0) & (F.col("found") >= least)), found.filter("words = 0 and found > 0").select("lang", F.col("found").alias("n"))
 
 
 #: ``floor(1000000 a a / (l r))`` in whole numbers of up to 38 digits.
