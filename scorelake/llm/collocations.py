@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than apart, by dynamic itemset counting.
 
-The texts are stored in a few shards, which are then scanned in turn, again and again. Single words are counted
+The texts fall into a few shards, which are scanned in turn, again and again. Single words are counted
 from the first shard on. A longer phrase joins in at the next shard once both phrases it is made of, all but its
 last and all but its first word, have been seen often enough, and is counted until it has met every shard once.
 So lengths are counted side by side, and phrases with a rare part are never counted at all.
@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.llm.common import stored
 from scorelake.llm.wordhash import xxh64
 from scorelake.session import new_run_dir
 
@@ -33,7 +32,7 @@ SPACE, CUT = 32, 10
 #: Each byte of a text as a lower-case letter, as a space between words, or as a cut between pieces.
 BYTES = bytes(c + 32 if 65 <= c <= 90 else SPACE if c == 9 else CUT if c in b".,;:!?\n\v\f\r" else c for c in range(256))
 #: Bits of a phrase's hash that are kept, and of its range, which one task adds up.
-KEY_BITS, RANGE_BITS = 40, 10
+KEY_BITS, RANGE_BITS = 36, 10
 RANGES = 1 << RANGE_BITS
 #: Keys that a task gathers before it passes them on.
 KEYS = 4_000_000
@@ -230,19 +229,21 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
         raise ValueError("too many steps")
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("length(text) > 0")
-    texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/texts")
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
     steps, step, joined = np.full(1 << cell_bits, NEVER, dtype=np.uint8), 0, 0
     while step < joined + shards:  # until the phrases that joined in last have met every shard
-        _count_step(texts.filter(F.col("shard") == step % shards), steps, step, shards, longest, least).write.parquet(f"{folder}/step={step}")
+        _count_step(texts.filter(shard == step % shards), steps, step, shards, longest, least).write.parquet(f"{folder}/step={step}")
         last = range(max(0, step - shards + 1), step + 1)  # a phrase counts in so many steps
         reached = _cells_reached(spark.read.parquet(*[f"{folder}/step={n}" for n in last]), least, cell_bits) & (steps == NEVER)
         step += 1
         if reached.any():
             steps[reached], joined = step, step
-    found = stored(_count_exactly(texts, steps, longest).groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("found").alias("found")))
-    return found.filter((F.col("words") > 0) & (F.col("found") >= least)), found.filter("words = 0 and found > 0").select("lang", F.col("found").alias("n"))
+    together = texts.coalesce(max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4))  # each task has most frequent phrases
+    found = _count_exactly(together, steps, longest).groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("found").alias("found"))
+    found.filter((F.col("found") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/phrases")
+    found = spark.read.parquet(f"{folder}/phrases")
+    return found.filter("words > 0"), found.filter("words = 0 and found > 0").select("lang", F.col("found").alias("n"))
 
 
 #: ``floor(1000000 a a / (l r))`` in whole numbers of up to 38 digits.
