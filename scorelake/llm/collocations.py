@@ -21,16 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.llm.wordhash import xxh64
+from scorelake.llm.wordhash import numbered, numbered_words, xxh64
 from scorelake.session import new_run_dir
 
 #: Bytes of text whose phrases are counted together before they leave a task.
 TOGETHER = 1 << 23
 #: The step of cells whose phrases are still rare.
 NEVER = 255
-SPACE, CUT = 32, 10
 #: Each byte of a text as a lower-case letter, as a space between words, or as a cut between pieces.
-BYTES = bytes(c + 32 if 65 <= c <= 90 else SPACE if c == 9 else CUT if c in b".,;:!?\n\v\f\r" else c for c in range(256))
+BYTES = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 10 if c in b".,;:!?\n\v\f\r" else c for c in range(256))
 #: Bits of a phrase's hash that are kept, and of its range, which one task adds up.
 KEY_BITS, RANGE_BITS = 36, 10
 RANGES = 1 << RANGE_BITS
@@ -38,31 +37,6 @@ RANGES = 1 << RANGE_BITS
 KEYS = 4_000_000
 
 
-def _numbered(keys: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each value's number among the distinct ones, and those."""
-    encoded = keys.dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-
-
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """The number of each word, of its text and of its piece; the distinct words, and their hashes."""
-    joined = b"\n".join([t.translate(BYTES) for t in texts])
-    buffer = np.frombuffer(joined, dtype=np.uint8)
-    cut, inside = buffer == CUT, np.zeros(len(buffer) + 2, dtype=bool)
-    inside[1:-1] = ~cut & (buffer != SPACE)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    cuts, ends = np.flatnonzero(cut), np.concatenate(([0], np.cumsum(lengths)))
-    letters = buffer[inside[1:-1]]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(letters)])
-    ids, distinct = _numbered(words)
-    offsets = np.frombuffer(distinct.buffers()[1], dtype="<i8")[distinct.offset : distinct.offset + len(distinct) + 1]
-    content = np.frombuffer((distinct.buffers()[2] or b"") and distinct.buffers()[2].to_pybytes() + bytes(8), dtype=np.uint8)
-    hashes = xxh64(content, offsets[:-1], np.diff(offsets)) if len(distinct) else np.empty(0, dtype=np.uint64)
-    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-    return ids, text, np.searchsorted(cuts, starts), distinct, hashes
-
-
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of two hashes in order."""
     with np.errstate(over="ignore"):
@@ -88,10 +62,10 @@ class Level(NamedTuple):
 
 def _levels(langs: np.ndarray, lang_of: np.ndarray, texts: list[bytes], steps: np.ndarray, step: int, longest: int) -> Iterator[tuple[pa.Array, Level]]:
     """The phrases of each length in turn whose parts had been seen often enough by ``step``."""
-    ids, text, piece, vocabulary, hashes = _words(texts)
+    ids, text, piece, vocabulary, hashes = numbered_words(texts, BYTES)
     if not len(ids):
         return
-    ids, pairs = _numbered(pa.array(lang_of[text] * len(vocabulary) + ids))
+    ids, pairs = numbered(pa.array(lang_of[text] * len(vocabulary) + ids))
     lang, word = np.divmod(pairs.to_numpy(), len(vocabulary))
     names = [n.encode() for n in langs]
     starts = np.cumsum([0, *map(len, names)])
@@ -110,7 +84,7 @@ def _levels(langs: np.ndarray, lang_of: np.ndarray, texts: list[bytes], steps: n
         if not len(first):
             return
         at, size = at[first], len(members)
-        ids, pairs = _numbered(pa.array(ids[first] * size + ids[first + 1]))
+        ids, pairs = numbered(pa.array(ids[first] * size + ids[first + 1]))
         a, b = np.divmod(pairs.to_numpy(), size)
         lang, since = lang[a], np.maximum(ready[a], ready[b])
         members, hashes = np.hstack((members[a], members[b][:, -1:])), _mixed(hashes[a], hashes[b])

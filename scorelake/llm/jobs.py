@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import collocations, decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count, whitening
+from scorelake.llm import collocations, decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count, toxicity, whitening
 from scorelake.llm.common import read_table, stored
 from scorelake.session import new_run_dir
 
@@ -111,3 +111,11 @@ def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2000 strongest phrases of two and three words."""
     found, words = collocations.count_phrases(read_table(spark, folder, "documents"))
     return collocations.rank_collocations(found, words)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score by a network trained without the held-out fifth of the labels."""
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    scored = toxicity.with_scores(docs, toxicity.fit(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

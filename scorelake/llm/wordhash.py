@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 P1, P2, P3, P4, P5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))  # the constants of XXH64
 
@@ -96,3 +97,31 @@ def _same_length(buffer: np.ndarray, at: np.ndarray, pos: np.ndarray, size: int,
     acc = (acc ^ (acc >> np.uint64(33))) * P2
     acc = (acc ^ (acc >> np.uint64(29))) * P3
     return acc ^ (acc >> np.uint64(32))
+
+
+def numbered(keys: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each value's number among the distinct ones, and those."""
+    encoded = keys.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def numbered_words(texts: Sequence[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The number of each word, of its text and of its piece; the distinct words, and their hashes.
+
+    ``table`` translates the bytes first; words then lie between spaces, and pieces between line feeds.
+    """
+    joined = b"\n".join([t.translate(table) for t in texts])
+    buffer = np.frombuffer(joined, dtype=np.uint8)
+    cut, inside = buffer == 10, np.zeros(len(buffer) + 2, dtype=bool)
+    inside[1:-1] = ~cut & (buffer != 32)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    cuts, ends = np.flatnonzero(cut), np.concatenate(([0], np.cumsum(lengths)))
+    letters = buffer[inside[1:-1]]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(letters)])
+    ids, distinct = numbered(words)
+    offsets = np.frombuffer(distinct.buffers()[1], dtype="<i8")[distinct.offset : distinct.offset + len(distinct) + 1]
+    content = np.frombuffer((distinct.buffers()[2] or b"") and distinct.buffers()[2].to_pybytes() + bytes(8), dtype=np.uint8)
+    hashes = xxh64(content, offsets[:-1], np.diff(offsets)) if len(distinct) else np.empty(0, dtype=np.uint64)
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    return ids, text, np.searchsorted(cuts, starts), distinct, hashes
