@@ -236,7 +236,7 @@ def fixture_archive_csv(
 
 def read_archive(spark: SparkSession, root: str, archive_file: str, version: int | None = None) -> DataFrame:
     """Read one archived CSV version (the highest by default) with its header."""
-    base = f"{root}/archive_file={archive_file}"
+    base = f"{root}/{L.folder_of('archive_file', archive_file)}"
     versions = L.all_versions(spark, base)
     n = version if version is not None else versions[-1]
     return spark.read.option("header", "true").option("multiLine", "true").csv(f"{base}/version={n}")

@@ -2,9 +2,12 @@
 
 * **append by new keys**: anti-join the batch against the stored keys, then append. Reruns
   add nothing, and a job that fails before its commit leaves nothing visible.
-* **full refresh** and **slice replace**: write a complete new *version* folder; readers
-  always take the highest committed version (one with Spark's ``_SUCCESS`` marker), so they
-  see either the old or the new table, never a partial one. Old versions are left in place.
+* **full refresh**: write a complete new *version* folder; readers always take the highest
+  committed version (one with Spark's ``_SUCCESS`` marker), so they see either the old or the
+  new table, never a partial one. Old versions are left in place.
+* **slice replace**: write only the new rows, as one *load*. The version is then a short list
+  that names, for every slice, the loads holding its rows; publishing it swaps all slices of
+  the load at once, and a load that fails before leaves the table as it was.
 * **versioned files**: writing an existing name adds a version instead of overwriting.
 
 Table folders are paths chosen by the caller; nothing here deletes files.
@@ -24,6 +27,11 @@ from scorelake.operators.relational import anti_join
 
 VERSION_DIR = "version={n}"
 _VERSION_RE = re.compile(r"^version=(\d+)$")
+#: The column that numbers loads of a table kept by slices; its rows lie under ``rows``.
+LOAD = "__load"
+_LOAD_RE = re.compile(rf"^{LOAD}=(\d+)$")
+#: Characters that Spark escapes in the names of partition folders, besides control characters.
+ESCAPED = frozenset("\"#%'*/:=?\\\x7f{[]^")
 
 
 # ----------------------------------------------------------------------------------------
@@ -73,7 +81,14 @@ def stored_versions(spark: SparkSession, root: str, key: str) -> DataFrame:
         return spark.createDataFrame([], f"{key} string, stored int")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     part = lambda i: F.regexp_extract("path", f"/{key}=([^/]*)/version=([0-9]+)/", i)
-    return files.select(part(1).alias(key), part(2).try_cast("int").alias("n")).groupBy(key).agg(F.max("n").alias("stored"))
+    name = F.url_decode(F.replace(part(1), F.lit("+"), F.lit("%2B")))  # folder names are escaped
+    return files.select(name.alias(key), part(2).try_cast("int").alias("n")).groupBy(key).agg(F.max("n").alias("stored"))
+
+
+def folder_of(key: str, value: str) -> str:
+    """The folder that a writer partitioned by ``key`` uses for ``value``."""
+    escaped = "".join(f"%{ord(c):02X}" if c in ESCAPED or ord(c) < 32 else c for c in value)
+    return f"{key}={escaped}"
 
 
 def version_path(root: str, n: int) -> str:
@@ -100,10 +115,26 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     versions = committed_versions(spark, root)
     if not versions:
         return None
+    path = version_path(root, versions[-1])
+    if fmt == "parquet" and is_folder(spark, f"{root}/rows"):
+        slices = spark.read.parquet(path)
+        if LOAD in slices.columns:
+            return _rows_of_slices(slices, root)
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(version_path(root, versions[-1]))
+    return reader.load(path)
+
+
+def _same_slice(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether rows agree in the columns, where null equals null."""
+    return reduce(lambda a, b: a & b, [left[f"`{c}`"].eqNullSafe(right[f"`{c}`"]) for c in columns])
+
+
+def _rows_of_slices(slices: DataFrame, root: str) -> DataFrame:
+    """The rows that a list of slices names, from the loads that hold them."""
+    rows = slices.sparkSession.read.parquet(f"{root}/rows")
+    return rows.join(slices, _same_slice(rows, slices, slices.columns), "left_semi").drop(LOAD)
 
 
 def full_refresh(df: DataFrame, root: str) -> int:
@@ -111,40 +142,56 @@ def full_refresh(df: DataFrame, root: str) -> int:
     return write_version(df, root)
 
 
+def _write_load(rows: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Store rows as the next load of the table at ``root``; no reader sees them yet."""
+    spark = rows.sparkSession
+    taken = [int(m.group(1)) for m in map(_LOAD_RE.match, list_dirs(spark, f"{root}/rows")) if m]
+    n = max(taken, default=0) + 1
+    path = f"{root}/rows/{LOAD}={n}"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), n
+
+
+def _publish(root: str, slice_cols: Sequence[str], stored: DataFrame, load: int, slices: DataFrame | None) -> int:
+    """Show the rows of a new load, in place of what ``slices`` (by default those of the load) held before."""
+    spark, named = stored.sparkSession, stored.select(*slice_cols).distinct()
+    shown = named.withColumn(LOAD, F.lit(load))
+    versions = committed_versions(spark, root)
+    if versions:
+        before = spark.read.parquet(version_path(root, versions[-1]))
+        if LOAD not in before.columns:  # written whole so far
+            before, first = _write_load(before, root)
+            before = before.select(*slice_cols).distinct().withColumn(LOAD, F.lit(first))
+        replaced = named if slices is None else slices.select(*slice_cols).distinct()
+        shown = before.join(replaced, _same_slice(before, replaced, slice_cols), "left_anti").unionByName(shown)
+    return write_version(shown, root)
+
+
 def replace_where(new_rows: DataFrame, root: str, slice_cols: Sequence[str], slices: DataFrame | None = None) -> int:
     """Replace whole slices of the table at ``root`` and keep every other slice unchanged.
 
     ``slices`` lists the slice keys being replaced (so a slice can be emptied); by default
-    the keys present in ``new_rows``. The result is written as one new version.
+    the keys present in ``new_rows``. Only the new rows are written, and all slices change in one step.
     """
-    spark = new_rows.sparkSession
-    slice_cols = list(slice_cols)
-    keys = (slices if slices is not None else new_rows).select(*slice_cols).distinct()
-    current = read_current(spark, root)
-    if current is None:
-        merged = new_rows
-    else:
-        kept = current.join(keys, slice_cols, "left_anti")
-        merged = kept.unionByName(new_rows.select(*current.columns))
-    return write_version(merged, root)
+    stored, load = _write_load(new_rows, root)
+    return _publish(root, list(slice_cols), stored, load, slices)
 
 
 def append_and_replace(
     added: DataFrame, replacing: DataFrame, root: str, keys: Sequence[str], slices: DataFrame
 ) -> dict[str, int]:
-    """Load one batch into the versioned table at ``root``: new keys are added, whole slices replaced.
+    """Load one batch into the table at ``root``: new keys are added, whole slices replaced.
 
     ``slices`` lists the slices that ``replacing`` replaces, even where it brings no rows for them.
     ``added`` rows whose key is stored already, or lacks a value, are left out. Both changes appear
-    together, in one new version. Returns ``incoming``, ``written`` and ``total`` row counts.
+    together. Only new rows are written. Returns ``incoming``, ``written`` and ``total`` row counts.
     """
     spark, added = added.sparkSession, added.dropna(subset=list(keys))
-    stored = read_current(spark, root)
-    kept = added.limit(0) if stored is None else stored.join(slices.distinct(), slices.columns, "left_anti")
-    new = added if stored is None else anti_join(added, stored, keys)
-    write_version(kept.unionByName(new).unionByName(replacing).select(*added.columns), root)
-    total = read_current(spark, root).count()
-    return {"incoming": added.count() + replacing.count(), "written": total - kept.count(), "total": total}
+    current = read_current(spark, root)
+    new = added if current is None else anti_join(added, current, keys)
+    stored, load = _write_load(new.unionByName(replacing).select(*added.columns), root)
+    _publish(root, slices.columns, stored, load, slices)
+    return {"incoming": added.count() + replacing.count(), "written": stored.count(), "total": read_current(spark, root).count()}
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

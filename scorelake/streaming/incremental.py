@@ -43,14 +43,18 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def merge_versioned(new_rows: DataFrame, root: str, key: list[str], order: list[str]) -> None:
-    """Merge rows into the table at ``root`` keeping, per key, the row with the smallest ``order``."""
-    spark = new_rows.sparkSession
-    current = L.read_current(spark, root)
-    allrows = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
-    others = [c for c in allrows.columns if c not in key]
-    best = allrows.groupBy(*key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("__r"))
-    merged = best.select(*key, *[F.col("__r")[c].alias(c) for c in others])
-    L.write_version(merged.select(*allrows.columns), root)
+    """Merge rows into the table at ``root`` keeping, per key, the row with the smallest ``order``.
+
+    Only rows that are new or come before the stored one are written.
+    """
+    others = [c for c in new_rows.columns if c not in key]
+    best = new_rows.groupBy(*key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("__r"))
+    best = best.select(*key, *[F.col("__r")[c].alias(c) for c in others]).select(*new_rows.columns)
+    current = L.read_current(new_rows.sparkSession, root)
+    if current is not None:
+        stored = current.select(*key, F.struct(*order).alias("__stored"))
+        best = best.join(stored, key, "left").filter(F.col("__stored").isNull() | (F.struct(*order) < F.col("__stored")))
+    L.replace_where(best.select(*new_rows.columns), root, key)
 
 
 # ----------------------------------------------------------------------------------------
