@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.llm import collocations, decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count, toxicity, whitening
+from scorelake.llm import collocations, decontaminate, exact_dedup, packing, quality_rules, shard_tree, simhash, substring_dedup, token_archive, token_count, toxicity, warc, whitening
 from scorelake.llm.common import read_table, stored
 from scorelake.session import new_run_dir
 
@@ -119,3 +119,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     scored = toxicity.with_scores(docs, toxicity.fit(docs, labels.filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record as read back from web archives that were rewritten with a member for each record."""
+    root = new_run_dir(spark, "web-archive")
+    warc.write_streams(read_table(spark, folder, "pages"), f"{root}/crawled", "2030-07-01T00:00:00Z")
+    warc.normalise(spark, f"{root}/crawled", f"{root}/normalised")
+    return warc.read_records(spark, f"{root}/normalised").drop("payload")

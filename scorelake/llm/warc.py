@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +98,25 @@ def records_of(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         del held[:size]
 
 
+def write_streams(pages: DataFrame, folder: str, date: str) -> None:
+    """Write the records of ``pages`` as archives of one gzip stream each, as a crawler leaves them."""
+    make_folder(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (store, root), deflate = file_store(folder), zlib.compressobj(6, zlib.DEFLATED, 31)
+        name = f"crawl-{TaskContext.get().partitionId():06d}.warc.gz"
+        part = f"{root}/_{name}.{uuid.uuid4().hex}"
+        with store.open_output_stream(part, compression=None) as out:
+            for batch in batches:
+                for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    out.write(deflate.compress(record(*row, date)))
+            out.write(deflate.flush())
+        store.move(part, f"{root}/{name}")  # a repeated attempt replaces it whole
+        yield pa.RecordBatch.from_pydict({"file": [name]})
+
+    stored(captures(pages).mapInArrow(write, "file string"))
+
+
 def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite all archives (``*.warc.gz``) of folder ``source`` into ``target``, with an index beside each.
 

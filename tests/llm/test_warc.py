@@ -44,3 +44,10 @@ def test_records_survive_any_cut(monkeypatch):
     assert [warc.headers(warc.headers(block)[1])[1][:-4] for _, block in warc.records_of(io.BytesIO(data))] == texts
     with pytest.raises(ValueError):
         list(warc.records_of(io.BytesIO(gzip.compress(gzip.decompress(data)[:-30]))))
+
+
+def test_written_streams_hold_all_pages(spark, scratch):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string").repartition(3)
+    warc.write_streams(pages, f"{scratch}/crawled", "2030-01-01T00:00:00Z")
+    warc.normalise(spark, f"{scratch}/crawled", f"{scratch}/out")
+    assert sorted(str(r["page_id"]) for r in warc.read_records(spark, f"{scratch}/out").collect()) == sorted(str(p[0]) for p in PAGES)
