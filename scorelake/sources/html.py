@@ -1,7 +1,7 @@
 """HTML table extraction over a collection of fetched pages.
 
 Every visible ``<table>`` of every page becomes rows ``(page_id, table_idx, n_tables, row_idx,
-header, cells)``. Parsing runs on executors inside ``mapInArrow`` with the standard library's
+header, cells)``. Parsing runs on executors inside ``mapInArrow`` with
 a regular-expression tag scanner, so one page is parsed by one task and pages never pass through the driver.
 
 Rules (the usual ``read_html`` conventions):
@@ -97,6 +97,8 @@ _RAW_TEXT = frozenset(("script", "style", "textarea", "title"))
 #: Tags whose attributes matter beyond ``style``.
 _ATTR_TAGS = frozenset(("td", "th", "a"))
 _NO_ATTRS: dict[str, str] = {}
+#: The columns and rows that one cell covers at most, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 def _attrs(text: str) -> dict[str, str]:
@@ -130,6 +132,7 @@ def _collect(html: str) -> list[_Table]:
     counter = 0
     pos = 0
     n = len(html)
+    last = html.rfind(">") + 1  # no tag can end behind it
 
     def data(text: str) -> None:
         if open_tables:
@@ -139,17 +142,19 @@ def _collect(html: str) -> list[_Table]:
 
     search = _TOKEN.search
     while pos < n:
-        m = search(html, pos)
+        m = search(html, pos, last) if pos < last else None
         if m is None:
-            data(html[pos:])
+            data(html[pos:].partition("<!--")[0])
             break
         start = m.start()
         if start > pos and open_tables and open_tables[-1][0].cell is not None:
             data(html[pos:start])
         pos = m.end()
         slash, tag, raw = m.groups()
-        if tag is None:
-            continue  # comment, doctype or processing instruction
+        if tag is None:  # comment, doctype or processing instruction
+            if m[0].startswith("<!--") and not m[0][4:].endswith("-->"):
+                break  # never closed
+            continue
         tag = tag.lower()
         if slash != "/":
             if tag == "br":
@@ -195,8 +200,8 @@ def _collect(html: str) -> list[_Table]:
                     "th": tag == "th",
                     "parts": [],
                     "href": None,
-                    "colspan": _span(attrs.get("colspan")),
-                    "rowspan": _span(attrs.get("rowspan")),
+                    "colspan": _span(attrs.get("colspan"), MOST_COLUMNS),
+                    "rowspan": _span(attrs.get("rowspan"), MOST_ROWS),
                 }
             elif tag == "tr":
                 tbl.end_row()
@@ -240,14 +245,14 @@ def _collect(html: str) -> list[_Table]:
     return sorted(done, key=lambda t: t.order)
 
 
-def _span(value: str | None) -> int:
+def _span(value: str | None, most: int) -> int:
     if value is None:
         return 1
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
         return 1
-    return n if n > 0 else 1
+    return min(n, most) if n > 0 else 1
 
 
 def _expand(rows: list[list[dict]]) -> list[list[tuple[str, str | None]]]:

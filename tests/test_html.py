@@ -127,3 +127,18 @@ def test_shot_table_without_shots_still_counts(spark):
     tables = FB.match_tables(pages, chosen)
     assert {(r.w3, r.w2) for r in tables.collect()} == {(13, 13)}
     assert FB.shot_rows(tables).count() == 0
+
+
+def test_broken_pages_take_time_in_proportion_to_their_size():
+    import time
+
+    from scorelake.sources.html import parse_tables
+
+    table = "<table><tr><th>a</th></tr><tr><td>1</td></tr></table>"
+    begun = time.process_time()
+    for tail in ("<td " * 100_000, "1 > 0 " + "<td " * 100_000, "<!-- " + "<td>" * 100_000, "<! " * 100_000, "</td" * 100_000):
+        assert parse_tables(table + tail) == [([["a"]], [[("1", None)]])]
+    assert time.process_time() - begun < 2.5
+    [(_, rows)] = parse_tables('<table><tr><td colspan="999999999">x</td><td rowspan="99999999999">y</td></tr></table>')
+    assert len(rows) == 1 and len(rows[0]) == 1001
+    assert parse_tables("<table><tr><td>1 < 2 <!-- gone") == [([], [[("1 < 2", None)]])]
