@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelake.operators.relational import anti_join
+from scorelake.session import work_root
 
 VERSION_DIR = "version={n}"
 _VERSION_RE = re.compile(r"^version=(\d+)$")
 #: The column that numbers loads of a table kept by slices; its rows lie under ``rows``.
 LOAD = "__load"
 _LOAD_RE = re.compile(rf"^{LOAD}=(\d+)$")
+#: Incoming keys up to which stored files are searched by key.
+PROBED = 500
 #: Characters that Spark escapes in the names of partition folders, besides control characters.
 ESCAPED = frozenset("\"#%'*/:=?\\\x7f{[]^")
 
@@ -202,22 +205,44 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
+def any_of(conditions: list[Column]) -> Column:
+    """Whether one of the conditions holds, as a tree of little depth."""
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+
+def rows_with_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that can share a key with ``new``.
+
+    A batch of few keys is looked up by value, so files whose Bloom filter or value range rules them all out are
+    not read. A larger one meets most files anyway and is compared with all.
+    """
+    wanted = new.select(*keys).dropna().distinct().limit(PROBED + 1).collect()
+    if len(wanted) > PROBED:
+        return stored
+    same = [reduce(lambda a, b: a & b, [F.col(f"`{k}`") == F.lit(v) for k, v in zip(keys, row, strict=True)]) for row in wanted]
+    return stored.filter(any_of(same)) if same else stored.limit(0)
+
+
 def append_new_keys(new: DataFrame, path: str, keys: Sequence[str] | str, reject_null_keys: bool = True) -> dict[str, int]:
     """Append the rows of ``new`` whose key is not stored yet; never updates stored rows.
 
     Returns ``incoming``, ``written`` and ``total`` row counts. Several incoming rows with one
-    new key are all appended (a batch is not de-duplicated).
+    new key are all appended (a batch is not de-duplicated). Every file gets a Bloom filter of its keys.
     """
     spark = new.sparkSession
     keys = [keys] if isinstance(keys, str) else list(keys)
+    work_root(spark)
+    new = new.checkpoint()  # read several times below
     if reject_null_keys:
         nulls = new.filter(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
         if nulls.limit(1).count():
             raise ValueError(f"incoming rows with NULL key {keys}")
     stored = read_stored(spark, path)
     before = stored.count() if stored is not None else 0
-    todo = anti_join(new, stored, keys) if stored is not None else new
-    todo.write.mode("append").parquet(path)
+    todo = anti_join(new, rows_with_keys(stored, new, keys), keys) if stored is not None else new
+    filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in keys} | {"parquet.bloom.filter.adaptive.enabled": "true"}
+    todo.write.mode("append").options(**filters).parquet(path)
     incoming = new.count()
     total = spark.read.parquet(path).count()
     return {"incoming": incoming, "written": total - before, "total": total}

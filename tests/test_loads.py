@@ -146,3 +146,25 @@ def test_file_listing_and_sql_over_frames(spark, scratch):
     assert files.count() >= 1 and all(r.file_name.endswith(".parquet") and r.length > 0 for r in files.collect())
     out = sql_over_frames(spark, "SELECT count(*) AS n FROM {f} WHERE id >= :lo", {"lo": 1}, f=spark.range(3))
     assert out.first().n == 2
+
+
+def test_appending_reads_only_files_that_may_hold_a_key(spark, scratch):
+    path = f"{scratch}/t"
+    named = lambda start: spark.range(start, start + 20_000).select(F.sha1(F.col("id").cast("string").cast("binary")).alias("k"), "id").coalesce(1)
+    for start in range(0, 100_000, 20_000):
+        L.append_new_keys(named(start), path, "k")
+    new = named(99_995)  # the last five are stored
+    few = new.filter("id < 100005")
+    found = L.rows_with_keys(L.read_stored(spark, path), few, ["k"])
+    assert found.count() == 5
+    found.collect()
+
+    def scans(node):
+        inner = node.children()
+        return [node] * ("Scan" in node.nodeName()) + [s for i in range(inner.size()) for s in scans(inner.apply(i))]
+
+    read = [s.metrics().apply("numOutputRows").value() for s in scans(found._jdf.queryExecution().executedPlan())]
+    assert read == [20_000]
+    assert L.append_new_keys(few, path, "k") == {"incoming": 10, "written": 5, "total": 100_005}
+    assert L.append_new_keys(new, path, "k")["written"] == 19_990
+    assert L.append_new_keys(new.limit(0), path, "k")["total"] == 119_995
