@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorelake.plans import date_formats, training_table
 from scorelake.plans import football as FB
 from scorelake.plans import football_reports as FR
 from scorelake.plans import hockey as HK
@@ -284,6 +285,10 @@ def goalie_save_leaders(spark: SparkSession, root: str) -> DataFrame:
     return HK.goalie_save_leaders(HK.goalie_history(_t(spark, root, "site_pages")))
 
 
+def goalie_column_renames(spark: SparkSession, root: str) -> DataFrame:
+    return HK.goalie_column_renames(_t(spark, root, "site_pages"))
+
+
 # ---- youth ------------------------------------------------------------------------------
 def keeper_dimension(spark: SparkSession, root: str) -> DataFrame:
     return Y.keeper_dimension(*_drive(spark, root))
@@ -366,6 +371,19 @@ def export_version_diff(spark: SparkSession, root: str) -> DataFrame:
     return YR.export_version_diff(*_drive(spark, root))
 
 
+def export_date_formats(spark: SparkSession, root: str) -> DataFrame:
+    return date_formats.export_date_formats(*_drive(spark, root))
+
+
+def training_table_retype(spark: SparkSession, root: str) -> DataFrame:
+    """Training starts as timestamps; the stored table keeps their text."""
+    return training_table.training_table_retype(*_drive(spark, root), new_run_dir(spark, "training_table"))
+
+
+def measurement_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return MS.measurement_percentiles(_t(spark, root, "workbook_files"))
+
+
 def body_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Goalkeeper measurements, stored by full refresh of the measurements table."""
     return MS.load_body_measurements(_t(spark, root, "workbook_files"), new_run_dir(spark, "body_measurements"))

@@ -157,6 +157,52 @@ def goalie_team_splits(history: DataFrame) -> DataFrame:
     )
 
 
+def goalie_column_renames(site_pages: DataFrame) -> DataFrame:
+    """Columns that the page renamed, found by comparing players' values between consecutive snapshots of a url.
+
+    A label that vanished is paired with each new one. Values agree if they are equal, or are numbers that differ
+    by a tenth of the larger at most, since counts grow from day to day. ``renamed`` is true where a pair agrees
+    more often than any other with one of its labels; others are only reported.
+    """
+    rows = goalie_snapshot(site_pages)
+    first_labels = F.transform("labels", lambda x: F.lower(x))
+    pages = goalie_pages(site_pages).select("page_id", "url", "fetched_at")
+    layouts = rows.groupBy("page_id").agg(F.min_by("labels", "row_idx").alias("labels")).join(pages, "page_id")
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")  # one row a page
+    layouts = layouts.withColumn("lower", first_labels)
+    steps = layouts.select("page_id", "labels", "lower", *[F.lag(c).over(order).alias(f"prev_{c}") for c in ("page_id", "labels", "lower")])
+
+    def only(labels: str, own: str, other: str) -> Column:
+        """Places of the labels that the other snapshot lacks, each label once."""
+        places = F.sequence(F.lit(0), F.size(own) - 1)
+        new = F.filter(places, lambda i: ~F.array_contains(F.col(other), F.get(own, i)) & (F.array_position(F.col(own), F.get(own, i)) == i + 1))
+        return F.transform(new, lambda i: F.struct(i.alias("at"), F.get(labels, i).alias("label")))
+
+    steps = steps.filter((F.size("lower") > 0) & (F.size("prev_lower") > 0))
+    pairs = steps.select("page_id", "prev_page_id", only("prev_labels", "prev_lower", "lower").alias("old"), only("labels", "lower", "prev_lower").alias("new"))
+    pairs = pairs.filter((F.size("old") > 0) & (F.size("new") > 0))
+
+    cell = F.get("cells", (F.array_position(first_labels, "player") - 1).cast("int"))
+    players = rows.select("page_id", cell.alias("player"), "cells").filter((F.trim("player") != "") & ~F.col("player").isin(NOT_PLAYERS))
+    players = players.groupBy("page_id", "player").agg(F.count(F.lit(1)).alias("n"), F.first("cells").alias("cells")).filter("n = 1").drop("n")
+    before = players.select(F.col("page_id").alias("prev_page_id"), "player", F.col("cells").alias("prev_cells"))
+    both = pairs.join(players, "page_id").join(before, ["prev_page_id", "player"])
+    both = both.withColumn("old", F.explode("old")).withColumn("new", F.explode("new"))
+
+    old, new = F.get("prev_cells", F.col("old.at")), F.get("cells", F.col("new.at"))
+    number = lambda c: F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), c).try_cast("decimal(38,9)")
+    near = F.abs(number(old) - number(new)) * 10 <= F.greatest(number(old), number(new))
+    agree = (F.trim(old) != "") & (F.trim(new) != "") & ((old == new) | F.coalesce(near, F.lit(False)))
+    out = both.groupBy("page_id", "prev_page_id", F.col("old.label").alias("old_label"), F.col("new.label").alias("new_label")).agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(agree).alias("agreeing")
+    )
+    rivals = [F.sort_array(F.collect_list("agreeing").over(Window.partitionBy("page_id", c)), asc=False) for c in ("old_label", "new_label")]
+    best = [(F.get(r, F.lit(0)) == F.col("agreeing")) & (F.coalesce(F.get(r, F.lit(1)), F.lit(-1)) < F.col("agreeing")) for r in rivals]
+    return out.withColumn("renamed", best[0] & best[1]).filter("agreeing > 0").select(
+        "page_id", "old_label", "new_label", "prev_page_id", "compared", "agreeing", "renamed"
+    )
+
+
 def goalie_save_leaders(history: DataFrame, top: int = 10, min_games: int = 10) -> DataFrame:
     """Top goalies by save percentage on the latest snapshot date (single-team rows only)."""
     latest = history.agg(F.max("created_date").alias("__d"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions import fields as FX
 from scorelake.session import work_root
+from scorelake.operators.relational import running_total
 from scorelake.sinks.loads import full_refresh, read_current
 from scorelake.sources.workbook import checked_scan
 
@@ -148,3 +149,21 @@ def measurement_median_approx(workbook_files: DataFrame, accuracy: int = 10_000)
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", 0.5, accuracy).alias("median"),
     )
+
+
+def measurement_percentiles(workbook_files: DataFrame) -> DataFrame:
+    """Where each measurement stands among those of the same measure and age, from 0 to 100.
+
+    ``percentile`` is the share of smaller values plus half that of equal ones, the row itself included. ``age``
+    counts completed years; who is born on 29 February completes one on 1 March where there is no such day.
+    Values are counted before they are put in order, so no group of peers is gathered in one task.
+    """
+    rows = body_measurements_all_positions(workbook_files).withColumn("date", FX.parse_date(F.col("date"), ["yyyy-MM-dd"]))
+    month_day = lambda c: F.month(c) * 100 + F.dayofmonth(c)
+    age = F.year("date") - F.year("birthday") - (month_day("date") < month_day("birthday")).cast("int")
+    rows = rows.filter(F.col("date") >= F.col("birthday")).withColumn("age", age)
+    equal = rows.groupBy("variable", "age", "value").agg(F.count(F.lit(1)).alias("equal"))
+    up_to = running_total(equal, ["variable", "age"], ["value"], "equal", "up_to")
+    peers = equal.groupBy("variable", "age").agg(F.sum("equal").alias("peers"))
+    placed = up_to.join(peers, ["variable", "age"]).withColumn("percentile", 100 * (F.col("up_to") - F.col("equal") / 2) / F.col("peers"))
+    return rows.join(placed, ["variable", "age", "value"]).select(*MEASUREMENT_COLUMNS, "age", "peers", "percentile")

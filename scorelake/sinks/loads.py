@@ -273,20 +273,6 @@ def parquet_snapshot_sink(df: DataFrame, root: str, name: str, run_date: str) ->
     return write_version(df, f"{root}/{name}_{run_date}")
 
 
-def recreate_table(df: DataFrame, table: str) -> None:
-    """Replace schema and rows of a catalog table (``DROP TABLE IF EXISTS`` + create as select)."""
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.mode("overwrite").saveAsTable(table)
-
-
-def stage_temp_table(df: DataFrame, name: str) -> DataFrame:
-    """Cache a result that is read several times and name it for SQL."""
-    staged = df.persist()
-    staged.createOrReplaceTempView(name)
-    return staged
-
-
 def conform_to_schema(df: DataFrame, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
     """Select the target's columns by name with casts; a NULL in a required column fails the job."""
     cols = []
@@ -296,8 +282,3 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, required: Sequence[st
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {f.name}"))).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
-
-
-def retype_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Convert one column with an expression (stage the result with :func:`full_refresh`)."""
-    return df.withColumn(name, expr)
