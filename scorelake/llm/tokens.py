@@ -43,7 +43,7 @@ class WordwiseEncoder:
     ``memory`` bytes at most; beyond that, those not met again since the last time are forgotten.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, memory: int = 128 << 20):
+    def __init__(self, path: str, keeps_spaces: bool, memory: int = 256 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
