@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorelake.operators.relational import dedupe_keep_first
 from scorelake.plans import date_formats, training_table
 from scorelake.plans import football as FB
 from scorelake.plans import football_reports as FR
@@ -240,7 +241,8 @@ def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
     tables = _football(spark, root)
-    return FR.schedule_changes(FB.fixtures_all_fetches(*tables), FB.schedule_fetches(*tables))
+    once = dedupe_keep_first(FB.fixtures_all_fetches(*tables), ["page_id", "match_id"], ["fixture_idx"])  # pages can repeat a match
+    return FR.schedule_changes(once, FB.schedule_fetches(*tables))
 
 
 def fixture_column_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,9 @@ def fixture_stream_load(spark: SparkSession, competitions: DataFrame, pages_path
 
     run_available(table_stream(spark, pages_path, SITE_PAGES), handle, f"{work}/checkpoint")
     stored = L.read_current(spark, target)
-    return stored.select(*STREAM_FIXTURE_COLUMNS[:-1]) if stored is not None else None
+    if stored is None:  # no file has arrived yet
+        stored = FB.fixtures_all_fetches(competitions, spark.createDataFrame([], SITE_PAGES))
+    return stored.select(*STREAM_FIXTURE_COLUMNS[:-1])
 
 
 # ----------------------------------------------------------------------------------------
@@ -141,7 +143,8 @@ def goalie_history_stream(spark: SparkSession, pages_path: str, work: str) -> Da
         new.write.mode("append").parquet(target)
 
     run_available(table_stream(spark, pages_path, SITE_PAGES), handle, f"{work}/checkpoint")
-    return L.read_stored(spark, target)
+    stored = L.read_stored(spark, target)
+    return HK.goalie_history(spark.createDataFrame([], SITE_PAGES)) if stored is None else stored
 
 
 # ----------------------------------------------------------------------------------------

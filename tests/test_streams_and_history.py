@@ -77,3 +77,17 @@ def test_attendance_reports_agree(spark, data_root):
     streaks = YR.attendance_streaks(att).toPandas()
     assert ((streaks.current_streak <= streaks.longest_streak) & (streaks.longest_streak <= streaks.sessions)).all()
     att.unpersist()
+
+
+def test_streams_without_files_return_empty_tables(spark, data_root, scratch):
+    import os
+
+    from scorelake.sources.tables import read_table
+    from scorelake.streaming import incremental as S
+
+    os.makedirs(f"{scratch}/pages.parquet")
+    comps = read_table(spark, f"{data_root}/sf0.001", "competitions")
+    fixtures = S.fixture_stream_load(spark, comps, f"{scratch}/pages.parquet", f"{scratch}/a")
+    goalies = S.goalie_history_stream(spark, f"{scratch}/pages.parquet", f"{scratch}/b")
+    assert (fixtures.count(), fixtures.columns) == (0, S.STREAM_FIXTURE_COLUMNS[:-1])
+    assert goalies.count() == 0 and "created_date" in goalies.columns
