@@ -17,6 +17,7 @@ from scorelake.plans import football_reports as FR
 from scorelake.plans import hockey as HK
 from scorelake.plans import league_loads as LL
 from scorelake.plans import measurements as MS
+from scorelake.plans import season_loads as SL
 from scorelake.plans import youth as Y
 from scorelake.plans import youth_reports as YR
 from scorelake.session import new_run_dir, ship_package
@@ -127,6 +128,10 @@ def league_scores_load(spark: SparkSession, root: str) -> DataFrame:
     return LL.league_scores_load(spark, *_backfill(spark, root), new_run_dir(spark, "league_scores"))
 
 
+def season_load_replay(spark: SparkSession, root: str) -> DataFrame:
+    return SL.season_load(spark, *_backfill(spark, root), new_run_dir(spark, "season"))
+
+
 def stored_fixture_corrections(spark: SparkSession, root: str) -> DataFrame:
     return LL.stored_fixture_corrections(*_backfill(spark, root))
 

@@ -185,15 +185,16 @@ def _archive_header_and_cells(rows: DataFrame) -> DataFrame:
 
 
 def fixture_archive_csv(
-    spark: SparkSession, competitions: DataFrame, site_pages: DataFrame, root: str, latest_only: bool = False
+    spark: SparkSession, competitions: DataFrame, site_pages: DataFrame, root: str, latest_only: bool = False,
+    fetches: DataFrame | None = None,
 ) -> DataFrame:
     """Archive every run's fixtures as the next CSV version of the competition's archive file.
 
     All files are written by one job: lines are rendered in Spark, clustered by file and
     sorted header-first, so each version folder holds one CSV file. ``latest_only`` archives
-    only each competition's latest run (one load run).
+    only each competition's latest run (one load run); ``fetches`` names the runs to archive.
     """
-    fetches = FB.schedule_fetches(competitions, site_pages)
+    fetches = FB.schedule_fetches(competitions, site_pages) if fetches is None else fetches
     if latest_only:
         fetches = FB.latest_per(fetches, ["competition_id"]).join(fetches.select("page_id", "url"), "page_id")
     seasons = FB.latest_season(competitions, site_pages)
