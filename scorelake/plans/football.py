@@ -211,15 +211,17 @@ def cell_at_label(labels: Column, cells: Column, label: str) -> Column:
     return F.when(pos > 0, F.try_element_at(cells, pos))
 
 
-def schedule_rows(schedules: DataFrame, site_pages: DataFrame, played_only: bool = True) -> DataFrame:
+def schedule_rows(
+    schedules: DataFrame, site_pages: DataFrame, played_only: bool = True, url_part: str = COMPETITION_PREFIX
+) -> DataFrame:
     """Body rows of table 0 of the given schedule fetches, with labelled cells.
 
     ``schedules`` has ``(page_id, competition_id, fetched_at)``. The output keeps
     ``page_id, competition_id, fetched_at, row_idx, labels, cells``. Without ``played_only``, a table
-    that has only a header gives one row without cells.
+    that has only a header gives one row without cells. All their urls contain ``url_part``.
     """
     rows = html_link_scan(
-        with_html(site_pages, schedules.select("page_id", "competition_id", "fetched_at"), COMPETITION_PREFIX),
+        with_html(site_pages, schedules.select("page_id", "competition_id", "fetched_at"), url_part),
         keep=lambda i, n: i == 0,
         carry=["competition_id", "fetched_at"],
         bare_tables=not played_only,

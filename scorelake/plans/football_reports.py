@@ -349,10 +349,8 @@ def shot_xg_quantiles(sh: DataFrame, accuracy: int = 10_000) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 def team_name_variants(competitions: DataFrame, site_pages: DataFrame) -> DataFrame:
     """Team ids shown under more than one name in any successful schedule fetch."""
-    fetches = FB.ok_fetches(site_pages, FB.COMPETITION_PREFIX).filter(F.col("url").contains("/schedule/")).withColumn(
-        "competition_id", F.lit(None).cast("long")
-    )
-    rows = FB.schedule_rows(fetches, site_pages, played_only=False)
+    fetches = FB.ok_fetches(site_pages, "/schedule/").withColumn("competition_id", F.lit(None).cast("long"))
+    rows = FB.schedule_rows(fetches, site_pages, played_only=False, url_part="/schedule/")
     labels, cells = F.col("labels"), F.col("cells")
     sides = rows.select(F.explode(F.array(FB.cell_at_label(labels, cells, "Home"), FB.cell_at_label(labels, cells, "Away"))).alias("c"))
     named = sides.select(FX.id_from_href(F.col("c.href"), FB.SQUAD_PREFIX).alias("team_id"), F.col("c.text").alias("name")).filter(

@@ -379,6 +379,7 @@ def calendar_between(bounds: DataFrame, inclusive: bool = True) -> DataFrame:
 
 
 def training_calendar(drive_files: DataFrame, export_lines: DataFrame) -> DataFrame:
-    skills = training_skills(drive_files, export_lines)
-    bounds = skills.agg(F.min("Datum").alias("lo"), F.max("Datum").alias("hi"))
+    """One row per day from the first to the last training; every situation and build-up cell is of one."""
+    cells = skill_long(drive_files, export_lines).filter(F.col("category").isin("DEF", "OFF"))
+    bounds = cells.agg(F.min("Datum").alias("lo"), F.max("Datum").alias("hi"))
     return calendar_between(bounds).select(*CALENDAR_COLUMNS)
