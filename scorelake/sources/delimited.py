@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelake.operators.relational import join_checked, ordinals_within
 
@@ -62,13 +63,39 @@ def csv_sniff_scan(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     return joined.select("file_id", "line_no", d.alias("delimiter"), split_line(line, d).alias("cells"))
 
 
-def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
-    """Read one large regular CSV (single separator, single layout) with Spark's CSV source.
+def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = True, skip_lines: int = 0) -> DataFrame:
+    """Read large regular CSV files (single separator, single layout), all columns as text.
 
-    Files of mixed layouts, or whose leading lines must be skipped, go through
-    :func:`csv_sniff_scan` on the line table, where every line keeps its number.
+    ``skip_lines`` physical lines are left out at the start of every file, whatever they hold; the header follows
+    them. Large files are still read in splits. Blank lines are no rows, and with ``skip_lines`` a quoted cell
+    must not hold a line break. Files of mixed layouts go through :func:`csv_sniff_scan` on the line table.
     """
-    return spark.read.option("sep", sep).option("header", str(header).lower()).option("mode", "PERMISSIVE").csv(path)
+    if not skip_lines:
+        return spark.read.option("sep", sep).option("header", str(header).lower()).option("mode", "PERMISSIVE").csv(path)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")).alias("place"),
+        "value",
+    )
+    # the first lines of each file are cut out before any shuffle; they show where its header and rows begin
+    leading = lines.withColumn("n", F.row_number().over(Window.partitionBy("file").orderBy("place"))).filter(F.col("n") <= skip_lines + 1)
+    begins = leading.filter(F.col("n") == skip_lines + 1).select("file", F.col("place").alias("begin"), F.col("value").alias("first"))
+    first = begins.orderBy("file").select(F.regexp_replace("first", "^" + BOM, "")).first()
+    if first is None:
+        return spark.createDataFrame([], T.StructType([]))
+    names = split_names(spark, first[0], sep)
+    after = F.col("place") > F.col("begin") if header else F.col("place") >= F.col("begin")
+    rows = join_checked(lines, begins.select("file", "begin"), "file", "inner").filter(after & (F.trim("value") != ""))
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    return rows.select(F.from_csv("value", schema, {"sep": sep}).alias("row")).select("row.*").toDF(
+        *(names if header else [f"_c{i}" for i in range(len(names))])
+    )
+
+
+def split_names(spark: SparkSession, line: str, sep: str) -> list[str]:
+    """The cells of a header line; a blank or repeated one is named by its position."""
+    cells = spark.range(1).select(split_line(F.lit(line), F.lit(sep)).alias("cells")).first()["cells"]
+    return [c if c and c not in cells[:i] else f"{c}_c{i}" for i, c in enumerate(cells)]
 
 
 def cell_by_label(header: Column, cells: Column, label: str) -> Column:

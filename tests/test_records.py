@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from scorelake.sources.delimited import csv_scan
 from scorelake.sources.records import csv_records, multiline_csv_scan
 
 
@@ -52,3 +53,27 @@ def test_cells_keep_their_line_breaks(spark, scratch):
         out.write('﻿Player;Note\nAnn;"one\ntwo ""x""; y\n"\nBob;\n')
     rows = multiline_csv_scan(spark, scratch).orderBy("record_no").collect()
     assert [(r["first_line"], r["lines"], r["cells"]) for r in rows] == [(1, 1, ["Player", "Note"]), (2, 3, ["Ann", 'one\ntwo "x"; y\n']), (5, 1, ["Bob", ""])]
+
+
+def test_leading_lines_are_skipped_once_in_files_of_many_splits(spark, scratch):
+    """Made-up exports whose first lines look like data; the small splits end within them."""
+    want = []
+    for name, n in (("a", 400), ("b", 3)):
+        rows = [(f"{name}{i}", f"x;{i}" if i % 7 == 0 else str(i)) for i in range(n)]
+        want += rows
+        body = "".join(f'{k};"{v}"\n' if ";" in v else f"{k};{v}\n" for k, v in rows)
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write("exported;2031\n\nkey;value\nkey;value\n" + body + "\n")
+    open(f"{scratch}/c.csv", "w").write("only\ntwo lines\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("16", "1000", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "0")
+            got = csv_scan(spark, scratch, ";", skip_lines=3)
+            assert got.columns == ["key", "value"]
+            assert sorted(map(tuple, got.collect())) == sorted(want)
+            assert csv_scan(spark, scratch, ";", header=False, skip_lines=3).count() == len(want) + 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
