@@ -142,3 +142,23 @@ def test_broken_pages_take_time_in_proportion_to_their_size():
     [(_, rows)] = parse_tables('<table><tr><td colspan="999999999">x</td><td rowspan="99999999999">y</td></tr></table>')
     assert len(rows) == 1 and len(rows[0]) == 1001
     assert parse_tables("<table><tr><td>1 < 2 <!-- gone") == [([], [[("1 < 2", None)]])]
+
+
+def test_tables_that_are_not_wanted_are_skipped_over():
+    import time
+
+    cells = '<td class="n">1 &amp; 2</td><td><a href="/p?a=1&amp;b=2">A  b</a></td><td></td>'
+    simple = f"<table><tr><th>x</th><th>y</th><th>z</th></tr>{f'<tr>{cells}</tr>' * 400}<tr><td rowspan=2>r</td></tr><tr>{cells}</tr></table>"
+    [(header, body)] = parse_tables(simple)
+    assert header == [["x", "y", "z", ""]] and len(body) == 402
+    assert body[0] == [("1 & 2", None), ("A b", "/p?a=1&b=2"), ("", None), ("", None)]
+    assert body[-1] == [("r", None), *body[0][:3]]
+    assert parse_tables(simple.replace("<td", "<TD").replace("<tr", "<TR")) == [(header, body)]
+
+    def seconds(keep):
+        begun = time.process_time()
+        for _ in range(20):
+            parse_tables(simple, keep)
+        return time.process_time() - begun
+
+    assert min(seconds(lambda i, n: False) for _ in range(3)) * 2 < min(seconds(None) for _ in range(3))
