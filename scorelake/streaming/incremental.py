@@ -25,6 +25,11 @@ from scorelake.sources.delimited import csv_sniff_scan
 from scorelake.sources.tables import EXPORT_LINES, SITE_PAGES
 
 
+#: Files that a load takes in one micro-batch. A batch compares its rows with all stored ones, so many small
+#: batches would read the stored table again and again.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, table_path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """A file stream over one table, e.g. ``<root>/site_pages.parquet``: one file, or a folder of part files."""
     folder, name = os.path.split(table_path.rstrip("/"))
@@ -118,7 +123,7 @@ def match_page_stream_shots(spark: SparkSession, competitions: DataFrame, site_p
         merge_versioned(earliest, chosen_root, ["match_id"], ["fetched_at", "page_id"])
         earliest.unpersist()
 
-    run_available(table_stream(spark, pages_path, SITE_PAGES), handle, f"{work}/checkpoint")
+    run_available(table_stream(spark, pages_path, SITE_PAGES, FILES_PER_BATCH), handle, f"{work}/checkpoint")
     ctx.unpersist()
     stored = L.read_current(spark, shots_root)
     return stored if stored is not None else FB.shots(competitions, site_pages.limit(0))

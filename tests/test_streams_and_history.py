@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorelake.plans import football as FB
@@ -91,3 +92,21 @@ def test_streams_without_files_return_empty_tables(spark, data_root, scratch):
     goalies = S.goalie_history_stream(spark, f"{scratch}/pages.parquet", f"{scratch}/b")
     assert (fixtures.count(), fixtures.columns) == (0, S.STREAM_FIXTURE_COLUMNS[:-1])
     assert goalies.count() == 0 and "created_date" in goalies.columns
+
+
+@pytest.mark.parametrize("load", ["matches"])
+def test_files_that_wait_are_loaded_together(spark, data_root, scratch, load):
+    root, work = f"{data_root}/sf0.001", f"{scratch}/{load}"
+    name = "export_lines" if load == "attendance" else "site_pages"
+    table, path = read_table(spark, root, name), f"{scratch}/{name}.parquet"
+    table.repartition(3).write.parquet(path)
+    comps = read_table(spark, root, "competitions")
+    run = {
+        "fixtures": lambda path, work: S.fixture_stream_load(spark, comps, path, work),
+        "matches": lambda path, work: S.match_page_stream_shots(spark, comps, table, path, work),
+        "goalies": lambda path, work: S.goalie_history_stream(spark, path, work),
+        "attendance": lambda path, work: S.attendance_stream_counts(spark, read_table(spark, root, "drive_files"), path, work),
+    }[load]
+    got = _rows(run(path, work))
+    assert [n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()] == ["0"]
+    assert got == _rows(run(f"{root}/{name}.parquet", f"{work}-whole"))
