@@ -194,7 +194,7 @@ def attendance_stream_counts(spark: SparkSession, drive_files: DataFrame, lines_
         L.write_version(still.select(*EXPORT_LINES.fieldNames()), pending_root)
         waiting.unpersist()
 
-    run_available(table_stream(spark, lines_path, EXPORT_LINES), handle, f"{work}/checkpoint")
+    run_available(table_stream(spark, lines_path, EXPORT_LINES, FILES_PER_BATCH), handle, f"{work}/checkpoint")
     files.unpersist()
     parsed = L.read_stored(spark, parsed_root)
     if parsed is None:
