@@ -94,7 +94,7 @@ def test_streams_without_files_return_empty_tables(spark, data_root, scratch):
     assert goalies.count() == 0 and "created_date" in goalies.columns
 
 
-@pytest.mark.parametrize("load", ["matches", "attendance", "goalies"])
+@pytest.mark.parametrize("load", ["matches", "attendance", "goalies", "fixtures"])
 def test_files_that_wait_are_loaded_together(spark, data_root, scratch, load):
     root, work = f"{data_root}/sf0.001", f"{scratch}/{load}"
     name = "export_lines" if load == "attendance" else "site_pages"
