@@ -86,7 +86,8 @@ def _levels(langs: np.ndarray, lang_of: np.ndarray, texts: list[bytes], steps: n
         at, size = at[first], len(members)
         ids, pairs = numbered(pa.array(ids[first] * size + ids[first + 1]))
         a, b = np.divmod(pairs.to_numpy(), size)
-        lang, since = lang[a], np.maximum(ready[a], ready[b])
+        # a part's cell may have been reached by another phrase before the part itself could be counted
+        lang, since = lang[a], np.maximum.reduce((ready[a], ready[b], since[a], since[b]))
         members, hashes = np.hstack((members[a], members[b][:, -1:])), _mixed(hashes[a], hashes[b])
 
 
