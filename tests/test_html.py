@@ -162,3 +162,10 @@ def test_tables_that_are_not_wanted_are_skipped_over():
         return time.process_time() - begun
 
     assert min(seconds(lambda i, n: False) for _ in range(3)) * 2 < min(seconds(None) for _ in range(3))
+
+
+def test_pages_of_one_block_are_parsed_by_several_tasks(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), " ")
+    pages = spark.range(60).coalesce(1).select(F.col("id").alias("page_id"), F.concat(F.lit("<table><tr><td>"), text, F.lit("</td></tr></table>")).alias("html"))
+    tasks = html_link_scan(pages).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 60
