@@ -169,3 +169,43 @@ def test_pages_of_one_block_are_parsed_by_several_tasks(spark):
     pages = spark.range(60).coalesce(1).select(F.col("id").alias("page_id"), F.concat(F.lit("<table><tr><td>"), text, F.lit("</td></tr></table>")).alias("html"))
     tasks = html_link_scan(pages).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 60
+
+
+def test_skipped_tables_read_the_same_later():
+    head = '<thead><tr><th colspan="2">A</th></tr><tr><th>x</th><th rowspan="1">y &amp; z</th></tr></thead>'
+    simple = f'<table class="t">{head}<tbody><tr><td>1</td><td>b <a href="/p">c</a></td></tr></tbody><tfoot><tr><td>f</td></tr></tfoot></table>'
+    parts = [simple, "<table><tr><td>&nbsp;</td></tr></table>", f'<div style="display:none">{simple}</div>', f"<table><tr><td>o {simple} p</td></tr></table>",
+             simple.replace("<td>1", '<td style="display: none">1'), simple.replace("</tbody>", ""), f"<!-- {simple} -->", "<table></table>", simple]
+    page = "\n".join(parts)
+    whole = parse_tables(page)
+    assert len(whole) == 6 and whole[0][1] == [[("1", None), ("b c", "/p")], [("f", None), ("", None)]]
+    for wanted in range(6):
+        assert parse_tables(page, lambda i, n: i == wanted) == [t if i == wanted else None for i, t in enumerate(whole)]
+
+
+def _match_pages(spark, n):
+    # made-up match pages
+    row = "<tr>" + "".join(f"<td>{i}</td>" for i in range(13)) + "</tr>"
+    html = F.lit(f"<table>{row}</table>" * 20)
+    ids = F.col("id").cast("string")
+    pages = spark.range(n).select(F.col("id").alias("page_id"), F.concat(F.lit(FB.MATCH_PREFIX), ids, F.lit("/report")).alias("url"), html.alias("html"))
+    facts = [F.lit("x").alias(c) for c in ("home_id", "away_id", "competition", "season")]
+    return pages, pages.select("page_id", F.col("page_id").cast("string").alias("match_id"), *facts)
+
+
+def test_no_task_takes_many_pages(spark):
+    pages, chosen = _match_pages(spark, 3000)
+    held = FB.with_html(pages, chosen, FB.MATCH_PREFIX).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 3000 and max(r["count"] for r in held) < 2 * FB.PAGES_PER_TASK
+
+
+def test_parsed_rows_and_html_are_not_sorted(spark, monkeypatch):
+    pages, chosen = _match_pages(spark, 30)
+    few = FB.match_tables(pages, chosen)
+    monkeypatch.setattr(FB, "BROADCAST_MAX_ROWS", 10)
+    many = FB.match_tables(pages, chosen)
+    for tables in (few, many):
+        plan = tables._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "Sort " not in plan and "SortMergeJoin" not in plan
+    rows = sorted(map(str, few.collect()))
+    assert len(rows) == 4 * 30 and rows == sorted(map(str, many.collect()))
