@@ -8,11 +8,12 @@ So lengths are counted side by side, and phrases with a rare part are never coun
 These counts are kept by hash, a few bytes for each phrase. What joins in when stands in an array of fixed size:
 for each hash cell, the step from which phrases made of that cell's phrases count. Phrases that share a hash or
 a cell can only seem more frequent than they are, so none is missed. A last scan counts those found by their text.
+Which eighths of a cell hold frequent phrases is kept as well: that scan leaves out most rare phrases by it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from scorelake.llm.wordhash import numbered, numbered_words, xxh64
 from scorelake.session import new_run_dir
 
 #: Bytes of text whose phrases are counted together before they leave a task.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 22
 #: The step of cells whose phrases are still rare.
 NEVER = 255
 #: Each byte of a text as a lower-case letter, as a space between words, or as a cut between pieces.
@@ -35,6 +36,9 @@ KEY_BITS, RANGE_BITS = 36, 10
 RANGES = 1 << RANGE_BITS
 #: Keys that a task gathers before it passes them on.
 KEYS = 4_000_000
+#: Bits behind a key for its count while keys are sorted; higher counts need not be told apart.
+COUNT_BITS = 63 - KEY_BITS
+MOST = (1 << COUNT_BITS) - 1
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -50,6 +54,19 @@ def _at(steps: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return steps[keys >> KEY_BITS - len(steps).bit_length() + 1]
 
 
+def _reached(eighths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the eighth of a cell that each key falls into was reached."""
+    part = keys >> KEY_BITS - len(eighths).bit_length() - 2
+    return eighths[part >> 3] >> (part & 7).astype(np.uint8) & 1 == 1
+
+
+def _sent(texts: DataFrame, *cells: np.ndarray) -> Callable[[], np.ndarray]:
+    """Hands arrays of cells to tasks, squeezed: they are mostly alike, and each executor stores what is broadcast."""
+    shape = len(cells), len(cells[0])
+    data = texts.sparkSession.sparkContext.broadcast(pa.compress(np.concatenate(cells), codec="zstd", asbytes=True))
+    return lambda: np.frombuffer(pa.decompress(data.value, shape[0] * shape[1], codec="zstd"), dtype=np.uint8).reshape(shape)
+
+
 class Level(NamedTuple):
     """The distinct phrases of one length in some texts: their languages, words, hashes, and how often each occurs."""
 
@@ -95,10 +112,10 @@ def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     """Texts in groups that are counted together, with the distinct languages and that of each text."""
     langs, held, size = [], [], 0
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            langs.append(lang)
-            held.append(text)
-            size += len(text)
+        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+            langs.append(lang.as_py())
+            held.append(text.as_py())
+            size += len(held[-1])
             if size >= TOGETHER:
                 yield *np.unique(np.array(langs, dtype=object), return_inverse=True), held
                 langs, held, size = [], [], 0
@@ -107,12 +124,20 @@ def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
 
 # ---- which phrases may be frequent ---------------------------------------------------------
-def _summed(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, dtype=np.int64)
-    return keys[first], np.add.reduceat(found[order], first) if len(keys) else found
+def _joined(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Keys and their counts as one number each, which sorts by key."""
+    return keys << COUNT_BITS | np.minimum(found, MOST)
+
+
+def _summed(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts; ``parts`` are let go."""
+    rows = np.concatenate(parts)
+    parts.clear()
+    rows.sort()
+    keys = rows >> COUNT_BITS
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    rows &= MOST
+    return keys[first], np.add.reduceat(rows, first) if len(rows) else rows
 
 
 def _squeezed(keys: np.ndarray, found: np.ndarray) -> bytes:
@@ -121,29 +146,30 @@ def _squeezed(keys: np.ndarray, found: np.ndarray) -> bytes:
     return pa.compress(rows.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True)
 
 
-def _unsqueezed(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _unsqueezed(data: bytes, size: int) -> np.ndarray:
     raw = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
     gaps, found = np.ascontiguousarray(raw.reshape(2, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
-    return np.cumsum(gaps), found
+    return _joined(np.cumsum(gaps), found.astype(np.int64))
 
 
-def _count_step(texts: DataFrame, steps: np.ndarray, step: int, shards: int, longest: int, least: int) -> DataFrame:
+def _count_step(texts: DataFrame, steps: np.ndarray, eighths: np.ndarray, step: int, shards: int, longest: int, least: int) -> DataFrame:
     """Hash keys of all phrases that count in this step, a row for each range of keys: ``range, size, counts``."""
-    shared = texts.sparkSession.sparkContext.broadcast(steps)
+    cells = _sent(texts, steps, eighths)
 
-    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, found = _summed(*(np.concatenate(column) for column in zip(*held, strict=True)))
+    def packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, found = _summed(held)
         bounds = np.searchsorted(keys, np.arange(RANGES + 1) << KEY_BITS - RANGE_BITS)
         rows = [(r, b - a, _squeezed(keys[a:b] - (r << KEY_BITS - RANGE_BITS), np.minimum(found[a:b], least))) for r, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False)) if a < b]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)], ["range", "size", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, eighths = cells()
         held, size = [], 0
         for langs, lang_of, group in _text_groups(batches):
-            for _, level in _levels(langs, lang_of, group, shared.value, step, longest):
-                counts = (step < level.since + shards) & (_at(shared.value, level.keys) == NEVER)
-                held.append((level.keys[counts], level.found[counts]))
-                size += len(held[-1][0])
+            for _, level in _levels(langs, lang_of, group, steps, step, longest):
+                counts = (step < level.since + shards) & ~_reached(eighths, level.keys)
+                held.append(_joined(level.keys[counts], level.found[counts]))
+                size += len(held[-1])
             if size >= KEYS:
                 yield from packed(held)
                 held, size = [], 0
@@ -154,31 +180,32 @@ def _count_step(texts: DataFrame, steps: np.ndarray, step: int, shards: int, lon
 
 
 def _cells_reached(counts: DataFrame, least: int, cell_bits: int) -> np.ndarray:
-    """The hash cells with a key that was found ``least`` times or more, as one flag per cell."""
+    """For each hash cell, one bit for each eighth of it with a key that was found ``least`` times or more."""
 
     def run(group: pa.Table) -> pa.Table:
         parts = [_unsqueezed(data.as_py(), size.as_py()) for data, size in zip(group["counts"], group["size"], strict=True)]
-        keys, found = _summed(*(np.concatenate(column) for column in zip(*parts, strict=True)))
-        flags = np.zeros(1 << cell_bits - RANGE_BITS, dtype=bool)
-        flags[keys[found >= least] >> KEY_BITS - cell_bits] = True
-        return pa.table({"range": pa.array([group["range"][0].as_py()], pa.int32()), "flags": [np.packbits(flags).tobytes()]})
-
-    out = np.zeros((RANGES, 1 << cell_bits - RANGE_BITS), dtype=bool)
-    for number, flags in counts.groupBy("range").applyInArrow(run, "range int, flags binary").collect():  # two kilobytes a range
-        out[number] = np.unpackbits(np.frombuffer(flags, dtype=np.uint8), count=out.shape[1])
+        keys, found = _summed(parts)
+        flags = np.zeros(8 << cell_bits - RANGE_BITS, dtype=bool)
+        flags[keys[found >= least] >> KEY_BITS - cell_bits - 3] = True
+        return pa.table({"range": pa.array([group["range"][0].as_py()], pa.int32()), "flags": [np.packbits(flags, bitorder="little").tobytes()]})
+
+    out = np.zeros((RANGES, 1 << cell_bits - RANGE_BITS), dtype=np.uint8)
+    for number, flags in counts.groupBy("range").applyInArrow(run, "range int, flags binary").collect():  # a byte a cell
+        out[number] = np.frombuffer(flags, dtype=np.uint8)
     return out.ravel()
 
 
 # ---- exact counts --------------------------------------------------------------------------
-def _count_exactly(texts: DataFrame, steps: np.ndarray, longest: int) -> DataFrame:
-    """Occurrences of every phrase in a cell that was reached; those of all words stand at the phrase of no words."""
-    shared = texts.sparkSession.sparkContext.broadcast(steps)
+def _count_exactly(texts: DataFrame, steps: np.ndarray, eighths: np.ndarray, longest: int) -> DataFrame:
+    """Occurrences of every phrase in an eighth that was reached; those of all words stand at the phrase of no words."""
+    cells = _sent(texts, steps, eighths)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, eighths = cells()
         for langs, lang_of, group in _text_groups(batches):
-            for vocabulary, level in _levels(langs, lang_of, group, shared.value, NEVER - 1, longest):
+            for vocabulary, level in _levels(langs, lang_of, group, steps, NEVER - 1, longest):
                 length = level.members.shape[1]
-                chosen = np.flatnonzero(_at(shared.value, level.keys) != NEVER)
+                chosen = np.flatnonzero(_reached(eighths, level.keys))
                 words = [vocabulary.take(pa.array(column)) for column in level.members[chosen].T]
                 phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if length > 1 else words[0]
                 yield _rows(langs[level.lang[chosen]], phrases, length, level.found[chosen])
@@ -206,16 +233,18 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).filter("length(text) > 0")
     shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
-    steps, step, joined = np.full(1 << cell_bits, NEVER, dtype=np.uint8), 0, 0
+    steps, eighths, step, joined = np.full(1 << cell_bits, NEVER, dtype=np.uint8), np.zeros(1 << cell_bits, dtype=np.uint8), 0, 0
+    enough = min(least, MOST)
     while step < joined + shards:  # until the phrases that joined in last have met every shard
-        _count_step(texts.filter(shard == step % shards), steps, step, shards, longest, least).write.parquet(f"{folder}/step={step}")
+        _count_step(texts.filter(shard == step % shards), steps, eighths, step, shards, longest, enough).write.parquet(f"{folder}/step={step}")
         last = range(max(0, step - shards + 1), step + 1)  # a phrase counts in so many steps
-        reached = _cells_reached(spark.read.parquet(*[f"{folder}/step={n}" for n in last]), least, cell_bits) & (steps == NEVER)
+        eighths |= _cells_reached(spark.read.parquet(*[f"{folder}/step={n}" for n in last]), enough, cell_bits)
+        reached = (eighths != 0) & (steps == NEVER)
         step += 1
         if reached.any():
             steps[reached], joined = step, step
     together = texts.coalesce(max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 4))  # each task has most frequent phrases
-    found = _count_exactly(together, steps, longest).groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("found").alias("found"))
+    found = _count_exactly(together, steps, eighths, longest).groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("found").alias("found"))
     found.filter((F.col("found") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/phrases")
     found = spark.read.parquet(f"{folder}/phrases")
     return found.filter("words > 0"), found.filter("words = 0 and found > 0").select("lang", F.col("found").alias("n"))
